@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import broadcast_if_small
@@ -19,31 +19,34 @@ from .analytics import windowed_average
 DIRECTION_LAGS = 3
 
 
-def direction_features(averages: DataFrame, step_seconds: int = 30, lags: int = DIRECTION_LAGS) -> DataFrame:
-    """Per symbol and window end: returns of the current average against the
-    ``lags`` preceding windows, the label (does the next window's average rise),
-    all found by equi-joins on (symbol, timestamp ± step) so no symbol is sorted
-    in one task. Windows without a full history or without a next window are
-    left out."""
-    base = averages.select("symbol", "timestamp", F.col("average").alias("a0"))
-    rows = base
-    for k in range(1, lags + 1):
-        prev = base.select(
-            "symbol",
-            (F.col("timestamp") + step_seconds * k).alias("timestamp"),
-            F.col("a0").alias(f"a{k}"),
-        )
-        rows = rows.join(prev, ["symbol", "timestamp"])
-    nxt = base.select(
-        "symbol", (F.col("timestamp") - step_seconds).alias("timestamp"), F.col("a0").alias("next_average")
+def direction_features(averages: DataFrame, lags: int = DIRECTION_LAGS) -> DataFrame:
+    """Per symbol and window end: returns of the current average against each of
+    the ``lags`` preceding windows that hold ticks, and the label (does the next
+    window with ticks have a higher average). Windows without a full history or
+    without a next window are left out.
+
+    The input holds one row per symbol and window, so a symbol contributes at
+    most one row per window of the time span, whatever its tick volume; the
+    ordering per symbol runs over that bounded series."""
+    by_time = Window.partitionBy("symbol").orderBy("timestamp")
+    lagged = averages.select(
+        "symbol",
+        "timestamp",
+        F.col("average").alias("a0"),
+        *[F.lag("average", k).over(by_time).alias(f"a{k}") for k in range(1, lags + 1)],
+        F.lead("average", 1).over(by_time).alias("next_average"),
+        (F.col("timestamp") - F.lag("timestamp", 1).over(by_time)).cast("double").alias("gap_seconds"),
     )
-    rows = rows.join(nxt, ["symbol", "timestamp"])
+    complete = F.col("next_average").isNotNull() & (F.col("a0") > 0)
+    for k in range(1, lags + 1):
+        complete = complete & (F.col(f"a{k}") > 0)
     feats = [(F.col(f"a{k - 1}") / F.col(f"a{k}") - 1.0).alias(f"r{k}") for k in range(1, lags + 1)]
-    return rows.where(F.col("a0") > 0).select(
+    return lagged.where(complete).select(
         "symbol",
         "timestamp",
         F.col("a0").alias("average"),
         *feats,
+        F.log1p("gap_seconds").alias("log_gap"),
         (F.col("next_average") > F.col("a0")).cast("double").alias("label"),
     )
 
@@ -51,7 +54,6 @@ def direction_features(averages: DataFrame, step_seconds: int = 30, lags: int =
 def price_direction_model(
     ticks: DataFrame,
     window: str = "30 seconds",
-    step_seconds: int = 30,
     holdout_fraction: float = 0.2,
 ) -> DataFrame:
     """Train a logistic regression on the earlier windows and score the latest
@@ -59,7 +61,7 @@ def price_direction_model(
     informs the model). Returns the held-out windows with their features, the
     true label, the predicted probability of a rise and the prediction."""
     averages = windowed_average(ticks, window=window)
-    data = direction_features(averages, step_seconds).cache()
+    data = direction_features(averages).cache()
     bounds = data.agg(F.min("timestamp"), F.max("timestamp")).first()
     if bounds[0] is None:
         data.unpersist()
@@ -68,7 +70,7 @@ def price_direction_model(
             F.lit(None).cast("double").alias("probability"), F.lit(None).cast("double").alias("prediction"),
         )
     cut = bounds[1] - (bounds[1] - bounds[0]) * holdout_fraction
-    names = [f"r{k}" for k in range(1, DIRECTION_LAGS + 1)]
+    names = [f"r{k}" for k in range(1, DIRECTION_LAGS + 1)] + ["log_gap"]
     assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="skip")
     train = assembler.transform(data.where(F.col("timestamp") < cut))
     test = assembler.transform(data.where(F.col("timestamp") >= cut))

@@ -138,6 +138,11 @@ SERIES_ELEMENT = StructType(
     ]
 )
 
+def with_field(schema: StructType, name: str, data_type) -> StructType:
+    """A copy of ``schema`` with one more field; the shared schemas stay as they are."""
+    return StructType([*schema.fields, StructField(name, data_type)])
+
+
 TABLE_SCHEMAS = {
     "tick_records": RECORD,
     "bar_records": RECORD,
@@ -163,5 +168,6 @@ __all__ = [
     "POINT",
     "SERIES_ELEMENT",
     "TABLE_SCHEMAS",
+    "with_field",
     "BooleanType",
 ]
