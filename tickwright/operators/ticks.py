@@ -54,22 +54,27 @@ def is_valid_tick(element: Column) -> Column:
 
 def decode_ticks(records: DataFrame) -> DataFrame:
     """Ticks of the given records, without removing repeated records: one row
-    per valid element of each record whose value is a JSON array."""
-    elements = records.select(
-        "partition",
-        "offset",
-        F.posexplode(J.as_array(J.parse(F.col("value")))).alias("position", "element"),
+    per valid element of each record whose value is a JSON array.
+
+    Each element is decoded once inside ``transform`` and the invalid ones are
+    dropped by ``filter`` in the same expression; a row filter after the
+    projection would be pushed below it and decode every field twice."""
+    elements = J.as_array(J.parse(F.col("value")))
+    decoded = F.transform(
+        elements,
+        lambda e, i: F.struct(
+            _symbol(e).alias("symbol"),
+            _price(e).alias("price"),
+            _trade_time(e).alias("trade_time"),
+            i.alias("position"),
+        ),
     )
-    decoded = elements.select(
-        _symbol(F.col("element")).alias("symbol"),
-        _price(F.col("element")).alias("price"),
-        _trade_time(F.col("element")).alias("trade_time"),
-        "partition",
-        "offset",
-        F.col("position").cast("int").alias("position"),
+    valid = F.filter(
+        decoded,
+        lambda t: t["symbol"].isNotNull() & t["price"].isNotNull() & t["trade_time"].isNotNull(),
     )
-    return decoded.where(
-        F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("trade_time").isNotNull()
+    return records.select("partition", "offset", F.explode(valid).alias("t")).select(
+        "t.symbol", "t.price", "t.trade_time", "partition", "offset", F.col("t.position").cast("int").alias("position")
     )
 
 

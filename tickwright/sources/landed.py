@@ -26,7 +26,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    keys = ["partition", "offset"] if schema is RECORD else None
+    return spread_small_scan(reader.parquet(table_path(data_dir, name)), keys)
+
+
+def spread_small_scan(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Decoding JSON is CPU work done right after the scan. A large table yields
+    many splits and is left as it is; a table of one or two small files (one
+    Parquet row group cannot be split) would otherwise be decoded by one task,
+    so it is spread over every core first. The shuffle this adds only happens
+    when the input is that small. With ``keys`` (the record identity of a
+    topic) rows are spread by their hash, so copies of a record meet in one
+    task and removing repeats later needs no second shuffle."""
+    spark = df.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        return df
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    return df
 
 
 def stream_table(
