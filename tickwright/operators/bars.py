@@ -23,9 +23,9 @@ BAR_KEY = ["stock_symbol", "trade_time"]
 REJECT_REASONS = ["malformed", "unknown_field", "missing_time", "missing_symbol"]
 
 
-def _bar_reason(key: Column, value: Column) -> Column:
-    """The first rule a record breaks, or null when it is a valid bar."""
-    v = J.parse(value)
+def _bar_reason(v: Column, key: Column, value: Column) -> Column:
+    """The first rule a record breaks, or null when it is a valid bar; ``v`` is
+    the parsed value."""
     fields = {name: J.field(v, name) for name in BAR_FIELDS}
     non_number = F.lit(False)
     for f in fields.values():
@@ -44,15 +44,12 @@ def _truncate(x: Column) -> Column:
     return F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x)).cast("double")
 
 
-def _bar_columns(key: Column, value: Column) -> list[Column]:
-    v = J.parse(value)
-
+def _bar_values(v: Column) -> list[Column]:
     def price(name: str) -> Column:
         return F.coalesce(J.number_field(v, name), F.lit(0.0))
 
     millis = F.try_variant_get(J.field(v, "dateTime"), "$", "bigint")
     return [
-        key.alias("stock_symbol"),
         F.timestamp_millis(millis).alias("trade_time"),
         price("open").alias("open_price"),
         price("high").alias("high_price"),
@@ -65,14 +62,26 @@ def _bar_columns(key: Column, value: Column) -> list[Column]:
 def classify_bars(records: DataFrame) -> DataFrame:
     """Every record with its reject reason (null when accepted); repeated
     records are not removed."""
-    return records.withColumn("reason", _bar_reason(F.col("key"), F.col("value")))
+    v = J.parse(F.col("value"))
+    return records.withColumn("reason", _bar_reason(v, F.col("key"), F.col("value")))
 
 
 def decode_bars(records: DataFrame) -> DataFrame:
-    """Accepted bars of the given records, repeated records not removed."""
-    accepted = records.where(_bar_reason(F.col("key"), F.col("value")).isNull())
-    return accepted.select(
-        *_bar_columns(F.col("key"), F.col("value")),
+    """Accepted bars of the given records, repeated records not removed.
+
+    The value is parsed once; validation and extraction share it inside one
+    expression whose empty result drops the record, so no row filter is pushed
+    below the extraction to parse the value a second time."""
+
+    def decode(v: Column) -> Column:
+        return F.struct(_bar_reason(v, F.col("key"), F.col("value")).alias("reason"), *_bar_values(v))
+
+    one = F.transform(F.array(J.parse(F.col("value"))), decode)
+    accepted = F.filter(one, lambda b: b["reason"].isNull())
+    rows = records.select("key", "offset", "partition", F.explode(accepted).alias("b"))
+    return rows.select(
+        F.col("key").alias("stock_symbol"),
+        *[F.col(f"b.{c}").alias(c) for c in ["trade_time", *BAR_VALUE_COLUMNS]],
         F.col("offset").alias("seq"),
         "partition",
     )
