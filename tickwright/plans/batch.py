@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analytics, audits, bars, history, models, points, records, ticks, vendor, watchlist
-from ..session import new_work_dir
+from ..session import materialized, new_work_dir
 from ..sources.landed import read_table
 
 # Default range of the range read: the busiest symbol over two weeks.
@@ -89,7 +89,11 @@ def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.late_tick_audit(_ticks(spark, data_dir))
+    """The audit reads the decoded ticks three times (the ticks, their per-record
+    maxima and the chunk summary), so they are decoded once and written as a
+    table in the shared checkpoint folder; that also cuts the lineage of this
+    many-shuffle job."""
+    return audits.late_tick_audit(materialized(_ticks(spark, data_dir), "late_tick_audit"))
 
 
 def price_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under the checkpoint
+    root and read it back: later reads are columnar and pruned, the plan above
+    it starts from files, and a lost executor never replays what produced it."""
+    path = new_work_dir(df.sparkSession, f"materialized/{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1``."""
     return df.limit(limit + 1).count() <= limit
