@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain pandas computations of
+"""Queries without an SQL statement of their result, checked against plain pandas computations of
 their definitions, error bounds for the estimates, and plan properties."""
 
 from __future__ import annotations

@@ -1,5 +1,6 @@
-"""Each query with reference SQL gives the same rows as that SQL run by DuckDB
-over the same tables, on regular data and on the copy with odd rows."""
+"""Each query with an SQL statement of its result gives the same rows as that
+statement run by DuckDB over the same tables, on regular data and on the copy
+with odd rows."""
 
 from __future__ import annotations
 
@@ -17,7 +18,7 @@ def _job(name: str):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_its_sql_statement(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     cols, expected = duckdb_rows(data_dir, ORACLE_SQL[name])
     got = spark_rows(_job(name)(spark, data_dir), cols)

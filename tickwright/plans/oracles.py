@@ -1,5 +1,6 @@
-"""Reference SQL for the queries whose results SQL can state, kept beside the
-operators as ``.sql`` files and used by the tests as an independent check."""
+"""SQL statements of what queries return, for the queries whose results SQL can
+state; kept beside the operators as ``.sql`` files and used by the tests as an
+independent check run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
