@@ -61,8 +61,9 @@ def stream_table(
 
     ``data_dir/name.parquet`` may be a folder that receives new files, or a
     single file in ``data_dir``; the file source cannot watch a lone file, so
-    then the folder is watched with a glob that admits only that file.
-    """
+    then the folder is watched with a glob that admits only that file. A lone
+    file is one task per micro-batch, so its rows are spread over the cores
+    (by record identity for topic records) before any decoding."""
     schema = schema or TABLE_SCHEMAS[name]
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(schema)
@@ -70,7 +71,11 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_dir(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    cores = spark.sparkContext.defaultParallelism
+    if schema is RECORD:
+        return stream.repartition(cores, "partition", "offset")
+    return stream.repartition(cores)
 
 
 def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -86,18 +91,23 @@ def topic_scan(
     bootstrap_servers: str,
     topics: str,
     starting_offsets: str = "latest",
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to a comma-separated set of topics on a Kafka cluster and
     return records in the landed schema (key and value as strings).
 
-    Needs the Spark Kafka connector on the class path."""
-    raw = (
+    ``min_partitions`` splits each micro-batch's offset ranges over more tasks
+    than the topic has partitions, so decoding uses the whole cluster without
+    a shuffle. Needs the Spark Kafka connector on the class path."""
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topics)
         .option("startingOffsets", starting_offsets)
-        .load()
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    raw = reader.load()
     return raw.selectExpr(
         "CAST(key AS STRING) AS key",
         "CAST(value AS STRING) AS value",
