@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.sequence import previous_in_order, running_max_before
 from ..functions.time import utc_date
-from ..session import broadcast_if_small
+from ..session import broadcast_if_bounded
 
 
 def valid_commands(commands: DataFrame) -> DataFrame:
@@ -89,8 +89,9 @@ def subscription_intervals(commands: DataFrame) -> DataFrame:
     return ended.unionByName(open_)
 
 
-def _interval_join(ticks: DataFrame, intervals: DataFrame) -> DataFrame:
-    bounds = broadcast_if_small(intervals.select("symbol", "start", "end"))
+def _interval_join(ticks: DataFrame, intervals: DataFrame, commands: DataFrame) -> DataFrame:
+    # Each interval starts with a command, so the log's size bounds theirs.
+    bounds = broadcast_if_bounded(intervals.select("symbol", "start", "end"), commands)
     t = ticks.alias("t")
     i = bounds.alias("i")
     cond = (
@@ -105,13 +106,13 @@ def subscription_filter(ticks: DataFrame, commands: DataFrame) -> DataFrame:
     """Ticks that fall inside a watch interval of their symbol; once each.
     The intervals are broadcast when their count is proven small, so the ticks
     are not shuffled; otherwise adaptive execution splits hot symbols."""
-    return _interval_join(ticks, subscription_intervals(commands))
+    return _interval_join(ticks, subscription_intervals(commands), commands)
 
 
 def watchlist_filter(ticks: DataFrame, commands: DataFrame, complement: bool = False) -> DataFrame:
     """Ticks of symbols on the final watchlist (or, with ``complement``, of the
     other symbols)."""
-    watched = broadcast_if_small(watchlist_state(commands).select("symbol"))
+    watched = broadcast_if_bounded(watchlist_state(commands).select("symbol"), commands)
     return ticks.join(watched, "symbol", "left_anti" if complement else "left_semi").select(*ticks.columns)
 
 

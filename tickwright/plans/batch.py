@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analytics, audits, bars, history, models, points, records, ticks, vendor, watchlist
-from ..session import materialized, new_work_dir
+from ..session import broadcast_if_bounded, materialized, new_work_dir
 from ..sources.landed import read_table
 
 # Default range of the range read: the busiest symbol over two weeks.
@@ -322,4 +322,5 @@ def live_chart_end_to_end(spark: SparkSession, data_dir: str, n: int = 100) -> D
     avgs = analytics.average_price(kept).select(
         "symbol", F.col("timestamp").cast("double").alias("x"), F.col("average").alias("y")
     )
-    return points.chart_series(avgs, watchlist.watchlist_state(commands), n, order="x")
+    watched = broadcast_if_bounded(watchlist.watchlist_state(commands), commands)
+    return points.chart_series(avgs, watched, n, order="x", checked=True)

@@ -79,3 +79,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is proven small;
     otherwise leave the join to a shuffle (with adaptive skew splitting)."""
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def broadcast_if_bounded(df: DataFrame, bound: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast when ``bound``, an input with at least as many
+    rows as ``df`` can have, is proven small. Counting the input is a plain scan,
+    cheaper than running the plan of ``df`` twice."""
+    return F.broadcast(df) if row_count_at_most(bound, max_rows) else df
