@@ -247,3 +247,11 @@ def test_envelope_relay_writes_nulls(spark):
 
     (row,) = records.envelope_relay(_records(spark, [(None, None, 3, 9)])).collect()
     assert json.loads(row["message"]) == {"topic": "t", "value": None, "offset": 9, "partition": 3, "key": None}
+
+
+def test_batch_preview_grows_past_crowding_copies(spark):
+    rows = [(None, "first", 0, 0)] * 100 + [(None, f"v{o}", 0, o) for o in range(1, 6)]
+    prev = records.batch_preview(_records(spark, rows), 3).orderBy("position").collect()
+    assert [(r["offset"], r["value"], r["position"]) for r in prev] == [(0, "first", 1), (1, "v1", 2), (2, "v2", 3)]
+    few = records.batch_preview(_records(spark, rows[:3]), 3).collect()
+    assert [r["offset"] for r in few] == [0]

@@ -22,11 +22,23 @@ def record_project(records: DataFrame, with_key: bool = True) -> DataFrame:
 
 def batch_preview(records: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` distinct records ordered by partition, then offset, with
-    position 1..n. ``limit`` after ``orderBy`` plans as a top-k, so each task
-    keeps only ``n`` rows."""
-    first = distinct_records(records).select("key", "value", "partition", "offset")
-    top = first.orderBy("partition", "offset").limit(n)
-    return top.select(
+    position 1..n.
+
+    Removing repeats from the whole topic would shuffle it all for ``n`` rows.
+    Instead the first ``limit`` rows are taken with a top-k (each task keeps
+    ``limit`` rows, no full shuffle); copies of a record are adjacent in that
+    order, so once those rows hold ``n`` distinct records, or the topic has no
+    more rows, they contain the answer. Otherwise ``limit`` grows."""
+    ordered = records.select("key", "value", "partition", "offset").orderBy("partition", "offset")
+    limit = max(4 * n, 16)
+    while True:
+        top = ordered.limit(limit)
+        rows, distinct = top.agg(F.count(F.lit(1)), F.count_distinct("partition", "offset")).first()
+        if distinct >= n or rows < limit:
+            break
+        limit *= 4
+    first = top.dropDuplicates(RECORD_ID).orderBy("partition", "offset").limit(n)
+    return first.select(
         F.row_number().over(Window.orderBy("partition", "offset")).cast("int").alias("position"),
         "key",
         "value",
