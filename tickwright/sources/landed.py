@@ -40,12 +40,13 @@ def spread_small_scan(df: DataFrame, keys: list[str] | None = None) -> DataFrame
     when the input is that small. With ``keys`` (the record identity of a
     topic) rows are spread by their hash, so copies of a record meet in one
     task and removing repeats later needs no second shuffle."""
-    spark = df.sparkSession
     try:
-        cores = spark.sparkContext.defaultParallelism
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
     except Exception:
+        # Sessions without a SparkContext (Spark Connect) keep the scan as is.
         return df
-    if df.rdd.getNumPartitions() < cores:
+    if splits < cores:
         return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
@@ -72,7 +73,10 @@ def stream_table(
     if _is_dir(spark, path):
         return reader.parquet(path)
     stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
-    cores = spark.sparkContext.defaultParallelism
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        return stream
     if schema is RECORD:
         return stream.repartition(cores, "partition", "offset")
     return stream.repartition(cores)
