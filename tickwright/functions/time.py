@@ -22,13 +22,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_midnight(d: Column) -> Column:
-    """The instant at which a UTC date starts."""
-    return F.timestamp_seconds(F.unix_date(d).cast("long") * SECONDS_PER_DAY)
-
-
-def epoch_seconds(ts: Column) -> Column:
-    return F.unix_seconds(ts)
 
 
 def parse_utc_tick_time(text: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions.time import utc_date
-from ..schemas import BAR_HISTORY_COLUMNS, BAR_VALUE_COLUMNS
+from ..schemas import BAR_VALUE_COLUMNS
 from .records import RECORD_ID, distinct_records
 
 # Field names a bar value may carry.
@@ -118,9 +118,6 @@ def with_trade_date(bars: DataFrame) -> DataFrame:
     return bars.withColumn("trade_date", utc_date(F.col("trade_time")))
 
 
-def as_history_rows(bars: DataFrame) -> DataFrame:
-    return with_trade_date(bars).select(*BAR_HISTORY_COLUMNS)
-
 
 def bar_feed_encode(history: DataFrame) -> DataFrame:
     """History rows as the symbol-keyed bar feed: dateTime in epoch

@@ -62,31 +62,30 @@ def price_direction_model(
     true label, the predicted probability of a rise and the prediction."""
     averages = windowed_average(ticks, window=window)
     data = direction_features(averages).cache()
-    bounds = data.agg(F.min("timestamp"), F.max("timestamp")).first()
-    if bounds[0] is None:
-        data.unpersist()
-        return data.select(
-            "symbol", "timestamp", "average", "label",
-            F.lit(None).cast("double").alias("probability"), F.lit(None).cast("double").alias("prediction"),
-        )
-    cut = bounds[1] - (bounds[1] - bounds[0]) * holdout_fraction
     names = [f"r{k}" for k in range(1, DIRECTION_LAGS + 1)] + ["log_gap"]
-    assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="skip")
-    train = assembler.transform(data.where(F.col("timestamp") < cut))
-    test = assembler.transform(data.where(F.col("timestamp") >= cut))
-    model = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label").fit(train)
-    scored = model.transform(test)
-    out = scored.select(
-        "symbol",
-        "timestamp",
-        "average",
-        *names,
-        "label",
-        vector_to_array("probability")[1].alias("probability"),
-        "prediction",
-    )
-    data.unpersist()
-    return out
+    try:
+        bounds = data.agg(F.min("timestamp"), F.max("timestamp")).first()
+        if bounds[0] is None:
+            return data.select(
+                "symbol", "timestamp", "average", *names, "label",
+                F.lit(None).cast("double").alias("probability"), F.lit(None).cast("double").alias("prediction"),
+            )
+        cut = bounds[1] - (bounds[1] - bounds[0]) * holdout_fraction
+        assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="skip")
+        train = assembler.transform(data.where(F.col("timestamp") < cut))
+        test = assembler.transform(data.where(F.col("timestamp") >= cut))
+        model = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label").fit(train)
+        return model.transform(test).select(
+            "symbol",
+            "timestamp",
+            "average",
+            *names,
+            "label",
+            vector_to_array("probability")[1].alias("probability"),
+            "prediction",
+        )
+    finally:
+        data.unpersist()
 
 
 def bar_anomaly_scores(history: DataFrame, threshold: float = 4.0) -> DataFrame:

@@ -6,7 +6,6 @@ stream's schema is fixed before its first file arrives.
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -169,5 +168,4 @@ __all__ = [
     "SERIES_ELEMENT",
     "TABLE_SCHEMAS",
     "with_field",
-    "BooleanType",
 ]

@@ -55,11 +55,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tickwright/{name}/{uuid.uuid4().hex}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by writing it to the checkpoint folder, so that
-    a lost executor does not replay the whole plan."""
-    return df.checkpoint(eager=True)
-
 
 def materialized(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder under the checkpoint

@@ -23,7 +23,6 @@ from ..operators.points import CHART_CHANNEL, point_decode
 from ..operators.ticks import TICK_ID, decode_ticks
 from ..operators.watchlist import subscription_filter
 from ..schemas import TICK, WATCH_COMMAND, with_field
-from ..sources.landed import stream_table
 from .common import DEFAULT_TRIGGER, idempotent_batch_write, start
 
 WATERMARK = "2 minutes"
@@ -170,7 +169,3 @@ def read_trailing_series(spark: SparkSession, sink: str) -> DataFrame:
     return current.groupBy("symbol").agg(
         F.array_sort(F.collect_list(F.struct("seq", "x", "y"))).alias("values")
     )
-
-
-def stream_channel_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "channel_messages")
