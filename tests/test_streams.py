@@ -180,3 +180,39 @@ def test_vendor_round_trips(spark, sf):
     hist = read_table(spark, sf, "bar_history")
     cols = ["stock_symbol", "trade_time", "open_price", "high_price", "low_price", "close_price", "volume"]
     assert same(back, hist, cols)
+
+
+def test_live_average_feed_restart_neither_loses_nor_repeats_windows(spark, sf):
+    """Two landed files with a restart between them: no window is published
+    twice, every window closed by the first run is published from the first
+    file's ticks, and every window the second file closes on time is published.
+    (Late ticks of windows already published are dropped, as the watermark says.)"""
+    from tickwright.operators.analytics import average_price
+    from tickwright.schemas import RECORD
+
+    recs = read_table(spark, sf, "tick_records")
+    median = recs.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    first, second = recs.where(F.col("offset") <= median), recs.where(F.col("offset") > median)
+    work = tempfile.mkdtemp(prefix="live-")
+
+    def run():
+        source = spark.readStream.schema(RECORD).option("recursiveFileLookup", "true").parquet(f"{work}/src")
+        run_to_completion(feeds.live_average_feed(source, f"{work}/out", f"{work}/ckpt"))
+        return spark.read.parquet(f"{work}/out").select("symbol", "timestamp", "average")
+
+    first.write.parquet(f"{work}/src/a")
+    after_first = run()
+    second.write.parquet(f"{work}/src/b")
+    after_both = run()
+
+    assert after_both.count() == after_both.select("symbol", "timestamp").distinct().count()
+    ticks_a = ticks.tick_parse(first)
+    mark_a = int(ticks_a.agg(F.max("trade_time")).first()[0].timestamp()) - 120
+    closed_a = average_price(ticks_a).where(F.col("timestamp") <= mark_a)
+    assert normalize(after_first.collect()) == normalize(closed_a.collect())
+    all_ticks = ticks.tick_parse(recs)
+    mark = int(all_ticks.agg(F.max("trade_time")).first()[0].timestamp()) - 120
+    on_time = ticks.tick_parse(second).where(F.unix_seconds("trade_time") >= mark_a)
+    due = average_price(on_time).where(F.col("timestamp") <= mark).select("symbol", "timestamp")
+    published = after_both.select("symbol", "timestamp")
+    assert due.subtract(published).count() == 0
