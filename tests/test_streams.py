@@ -216,3 +216,35 @@ def test_live_average_feed_restart_neither_loses_nor_repeats_windows(spark, sf):
     due = average_price(on_time).where(F.col("timestamp") <= mark).select("symbol", "timestamp")
     published = after_both.select("symbol", "timestamp")
     assert due.subtract(published).count() == 0
+
+
+def test_watched_feed_applies_commands_added_between_batches(spark, tmp_path):
+    """A symbol added to the command log after the first micro-batch is kept in
+    the next one. Ticks and commands here are made up for the test."""
+    import datetime as dt
+
+    from tickwright.schemas import RECORD, WATCH_COMMAND
+
+    t0 = dt.datetime(2026, 3, 2, 15, 0)
+
+    def tick_file(path, offset, symbol):
+        value = f'[{{"StockSymbol":"{symbol}","LastTradePrice":10,"LastTradeDateTime":"2026-03-02T15:00:05Z"}}]'
+        spark.createDataFrame([(None, value, "stock-analyzer", 0, offset, t0)], RECORD).coalesce(1).write.parquet(path)
+
+    commands = str(tmp_path / "commands")
+    spark.createDataFrame([(1, "AAA", "add", t0 - dt.timedelta(hours=1))], WATCH_COMMAND).write.parquet(f"{commands}/a")
+    src, kept = str(tmp_path / "ticks"), str(tmp_path / "kept")
+
+    def run():
+        source = spark.readStream.schema(RECORD).option("recursiveFileLookup", "true").parquet(src)
+        run_to_completion(feeds.subscribed_ticks_stage(spark, source, commands, kept, str(tmp_path / "ckpt")))
+        return sorted(r["symbol"] for r in spark.read.parquet(kept).collect())
+
+    tick_file(f"{src}/1", 1, "AAA")
+    tick_file(f"{src}/2", 2, "BBB")
+    assert run() == ["AAA"]
+    spark.createDataFrame([(2, "BBB", "add", t0 - dt.timedelta(minutes=30))], WATCH_COMMAND).write.parquet(
+        f"{commands}/b"
+    )
+    tick_file(f"{src}/3", 3, "BBB")
+    assert run() == ["AAA", "BBB"]

@@ -74,7 +74,7 @@ def subscribed_ticks_stage(
     batch overwrites its own output."""
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        commands = spark.read.schema(WATCH_COMMAND).parquet(commands_path)
+        commands = spark.read.schema(WATCH_COMMAND).option("recursiveFileLookup", "true").parquet(commands_path)
         kept = subscription_filter(decode_ticks(batch), commands)
         idempotent_batch_write(kept, kept_path, batch_id)
 
