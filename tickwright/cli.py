@@ -1,8 +1,9 @@
 """Command-line entry points of the streaming jobs.
 
-Each job takes its source folder (landed Parquet files, watched for new ones),
-its sink and its checkpoint location, and runs until stopped; ``--once``
-processes what has landed and exits. Example:
+Each job takes its source (a folder of landed Parquet files watched for new
+ones, or for topic records a Kafka subscription), its sink and its checkpoint
+location, and runs until stopped; ``--once`` processes what has landed and
+exits. Example:
 
     python -m tickwright.cli live-average-feed --source /landed/ticks \\
         --sink /channels/average-stock-price --checkpoint /ckpt/live-average-feed
@@ -14,6 +15,7 @@ import argparse
 
 from .schemas import CHANNEL_MESSAGE, INTRADAY_RESPONSE, QUOTE_RESPONSE, RECORD, WATCH_COMMAND
 from .session import build_session
+from .sources.landed import topic_scan
 from .streaming import feeds, loads, relays
 
 SOURCE_SCHEMAS = {
@@ -36,7 +38,10 @@ SOURCE_SCHEMAS = {
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tickwright", description=__doc__.splitlines()[0])
     p.add_argument("job", choices=sorted(SOURCE_SCHEMAS))
-    p.add_argument("--source", required=True, help="folder of landed Parquet files to stream")
+    p.add_argument("--source", help="folder of landed Parquet files to stream")
+    p.add_argument("--kafka-bootstrap", help="read records from Kafka at these servers instead of a folder")
+    p.add_argument("--topics", help="comma-separated topics to subscribe to, with --kafka-bootstrap")
+    p.add_argument("--min-partitions", type=int, help="split Kafka offset ranges over at least this many tasks")
     p.add_argument("--sink", required=True, help="output table, topic folder or channel folder")
     p.add_argument("--checkpoint", required=True, help="checkpoint folder on a shared file system")
     p.add_argument("--quarantine", help="folder for rejected records (loads)")
@@ -60,10 +65,17 @@ def _make_dirs(spark, path: str) -> None:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(f"tickwright-{args.job}")
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[args.job])
-    if args.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(args.max_files_per_trigger))
-    source = reader.parquet(args.source)
+    if args.kafka_bootstrap:
+        if SOURCE_SCHEMAS[args.job] is not RECORD or not args.topics:
+            raise SystemExit("--kafka-bootstrap needs --topics and a job that reads topic records")
+        source = topic_scan(spark, args.kafka_bootstrap, args.topics, "earliest", args.min_partitions)
+    elif args.source:
+        reader = spark.readStream.schema(SOURCE_SCHEMAS[args.job])
+        if args.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(args.max_files_per_trigger))
+        source = reader.parquet(args.source)
+    else:
+        raise SystemExit("give --source, or --kafka-bootstrap with --topics")
     trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
     seed = spark.read.parquet(args.seed) if args.seed else None
     job = args.job
