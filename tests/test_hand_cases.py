@@ -255,3 +255,22 @@ def test_batch_preview_grows_past_crowding_copies(spark):
     assert [(r["offset"], r["value"], r["position"]) for r in prev] == [(0, "first", 1), (1, "v1", 2), (2, "v2", 3)]
     few = records.batch_preview(_records(spark, rows[:3]), 3).collect()
     assert [r["offset"] for r in few] == [0]
+
+
+def test_daily_snapshot_repeated_adds_straddling_midnight(spark):
+    day = dt.datetime(2026, 3, 2)
+    rows = [
+        # Repeated adds of one watch; seq 2 is timed just after midnight and
+        # seq 3 just before it, so on day 0 only seq 3 has entered.
+        (2, "A", "add", day + dt.timedelta(days=1, seconds=1)),
+        (3, "A", "add", day + dt.timedelta(days=1, seconds=-1)),
+        (4, "A", "add", day + dt.timedelta(days=1, hours=5)),
+        (5, "B", "add", day + dt.timedelta(days=2)),
+    ]
+    snap = sorted(tuple(r) for r in watchlist.watchlist_daily_snapshot(spark.createDataFrame(rows, WATCH_COMMAND)).collect())
+    assert snap == [
+        (day.date(), "A", day + dt.timedelta(days=1, seconds=-1)),
+        ((day + dt.timedelta(days=1)).date(), "A", day + dt.timedelta(days=1, seconds=1)),
+        ((day + dt.timedelta(days=2)).date(), "A", day + dt.timedelta(days=1, seconds=1)),
+        ((day + dt.timedelta(days=2)).date(), "B", day + dt.timedelta(days=2)),
+    ]

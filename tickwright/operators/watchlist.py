@@ -125,10 +125,13 @@ def watchlist_daily_snapshot(commands: DataFrame) -> DataFrame:
     so that set need not be a seq prefix. An add takes part from the date of its
     time (its entry date) and, in the state of date d, the symbol is watched
     exactly when some entered add has no entered remove after it in seq order;
-    the earliest such add gives ``since``. So each add is active from its entry
-    date up to the first entry date of any later remove, and the snapshot is the
-    active adds expanded over their dates. The work is proportional to the
-    output, and no symbol is sorted in one task."""
+    the earliest such add gives ``since``. So an add is active from its entry
+    date up to the first entry date of any later remove. It can only be the
+    earliest active add before an earlier add of the same watch (no remove in
+    between) has entered, because from then on that one is active whenever it
+    is. Each add is expanded over the dates left after both limits, so the work
+    is proportional to the output however often adds repeat, and no symbol is
+    sorted in one task."""
     valid = valid_commands(commands).withColumn(
         "entry_day", F.unix_date(utc_date(F.col("command_time")))
     )
@@ -136,8 +139,6 @@ def watchlist_daily_snapshot(commands: DataFrame) -> DataFrame:
     last_day = commands.agg(F.unix_date(utc_date(F.max("command_time")))).first()[0]
     if last_day is None:
         return valid.sparkSession.createDataFrame([], "snapshot_date date, symbol string, since timestamp")
-    # Smallest entry day of any remove with a greater seq: a running maximum of
-    # the negated day over the negated seq.
     marked = valid.select(
         "symbol",
         "seq",
@@ -146,10 +147,29 @@ def watchlist_daily_snapshot(commands: DataFrame) -> DataFrame:
         "entry_day",
         (-F.col("seq")).alias("neg_seq"),
         F.when(F.col("op") == "remove", -F.col("entry_day")).alias("neg_remove_day"),
+        F.when(F.col("op") == "remove", F.col("seq")).alias("remove_seq"),
+    )
+    # Smallest entry day of any later remove: a running maximum of the negated
+    # day over the negated seq.
+    marked = running_max_before(marked, ["symbol"], "neg_seq", "neg_remove_day", "neg_end_day")
+    # The watch an add belongs to: the last remove before it (-1 for none).
+    marked = running_max_before(marked, ["symbol"], "seq", "remove_seq", "watch")
+    adds = marked.where(F.col("op") == "add").select(
+        "symbol",
+        "seq",
+        "command_time",
+        "entry_day",
+        "neg_end_day",
+        F.coalesce(F.col("watch"), F.lit(-1)).alias("watch"),
+        (-F.col("entry_day")).alias("neg_entry_day"),
+    )
+    # Smallest entry day of an earlier add of the same watch.
+    adds = running_max_before(adds, ["symbol", "watch"], "seq", "neg_entry_day", "neg_earlier_day")
+    end_day = F.least(
+        F.coalesce(-F.col("neg_end_day") - 1, F.lit(last_day)),
+        F.coalesce(-F.col("neg_earlier_day") - 1, F.lit(last_day)),
+        F.lit(last_day),
     )
-    with_next = running_max_before(marked, ["symbol"], "neg_seq", "neg_remove_day", "neg_end_day")
-    adds = with_next.where(F.col("op") == "add")
-    end_day = F.least(F.coalesce(-F.col("neg_end_day") - 1, F.lit(last_day)), F.lit(last_day))
     active = adds.where(end_day >= F.col("entry_day")).select(
         "symbol",
         "seq",
