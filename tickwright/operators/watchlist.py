@@ -45,48 +45,40 @@ def watchlist_state(commands: DataFrame) -> DataFrame:
     return current.groupBy("symbol").agg(F.min_by("command_time", "seq").alias("since"))
 
 
-def _effective_commands(commands: DataFrame) -> DataFrame:
-    """Commands that change the state: an add after a remove (or first), and a
-    remove after an add."""
-    valid = valid_commands(commands)
-    with_prev = previous_in_order(valid, ["symbol"], "seq", ["op"])
-    prev = F.col("prev_op")
-    starts = (F.col("op") == "add") & (prev.isNull() | (prev == "remove"))
-    ends = (F.col("op") == "remove") & (prev == "add")
-    return with_prev.where(starts | ends)
-
-
 def subscription_intervals(commands: DataFrame) -> DataFrame:
     """One row per watch: start and start_seq of the add that began it, end and
-    end_seq of the remove that ended it (null while still watched)."""
-    effective = _effective_commands(commands)
-    # Effective commands alternate add, remove, add, ... per symbol, so each
-    # start's end is the next effective command of the symbol.
-    paired = previous_in_order(
-        effective.select("symbol", "seq", "op", "command_time"),
-        ["symbol"],
-        "seq",
-        ["seq", "op", "command_time"],
-        prefix="start_",
-    )
-    ended = paired.where(F.col("op") == "remove").select(
+    end_seq of the remove that ended it (null while still watched).
+
+    An add begins a watch when the symbol's previous command is not an add. The
+    watch ends at the first remove after it in seq order: every command between
+    is a repeated add, so that remove always follows an add and takes effect."""
+    valid = valid_commands(commands)
+    with_prev = previous_in_order(valid, ["symbol"], "seq", ["op"])
+    marked = with_prev.select(
         "symbol",
-        F.col("start_command_time").alias("start"),
-        F.col("command_time").alias("end"),
-        F.col("start_seq"),
-        F.col("seq").alias("end_seq"),
+        "seq",
+        "op",
+        "command_time",
+        "prev_op",
+        (-F.col("seq")).alias("neg_seq"),
+        F.when(
+            F.col("op") == "remove",
+            F.struct((-F.col("seq")).alias("neg_seq"), F.col("command_time").alias("time")),
+        ).alias("remove"),
     )
-    last_start = effective.groupBy("symbol").agg(
-        F.max_by(F.struct("op", "seq", "command_time"), "seq").alias("last")
+    # The first remove after each command: the greatest negated seq among the
+    # removes with a greater seq.
+    with_next = running_max_before(marked, ["symbol"], "neg_seq", "remove", "next_remove")
+    starts = with_next.where(
+        (F.col("op") == "add") & (F.col("prev_op").isNull() | (F.col("prev_op") == "remove"))
     )
-    open_ = last_start.where(F.col("last.op") == "add").select(
+    return starts.select(
         "symbol",
-        F.col("last.command_time").alias("start"),
-        F.lit(None).cast("timestamp").alias("end"),
-        F.col("last.seq").alias("start_seq"),
-        F.lit(None).cast("long").alias("end_seq"),
+        F.col("command_time").alias("start"),
+        F.col("next_remove.time").alias("end"),
+        F.col("seq").alias("start_seq"),
+        (-F.col("next_remove.neg_seq")).alias("end_seq"),
     )
-    return ended.unionByName(open_)
 
 
 def _interval_join(ticks: DataFrame, intervals: DataFrame, commands: DataFrame) -> DataFrame:
