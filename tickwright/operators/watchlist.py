@@ -36,9 +36,8 @@ def watchlist_state(commands: DataFrame) -> DataFrame:
         F.max_by("op", "seq").alias("last_op"),
         F.max(F.when(F.col("op") == "remove", F.col("seq"))).alias("last_remove_seq"),
     )
-    watched = last.where(F.col("last_op") == "add")
-    adds = valid.where(F.col("op") == "add").join(watched, "symbol", "left_semi")
-    adds = adds.join(watched.select("symbol", "last_remove_seq"), "symbol")
+    watched = last.where(F.col("last_op") == "add").select("symbol", "last_remove_seq")
+    adds = valid.where(F.col("op") == "add").join(watched, "symbol")
     current = adds.where(
         F.col("last_remove_seq").isNull() | (F.col("seq") > F.col("last_remove_seq"))
     )

@@ -16,6 +16,11 @@ from pyspark.sql.types import StructType
 from ..schemas import RECORD, TABLE_SCHEMAS
 
 
+# Tables whose JSON text is decoded right after the scan; their CPU cost is in
+# the decode, so a scan with too few splits is spread before it.
+DECODED_TABLES = {"tick_records", "bar_records", "quote_responses", "channel_messages", "envelope_messages"}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -26,8 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
+    df = reader.parquet(table_path(data_dir, name))
+    if name not in DECODED_TABLES:
+        return df
     keys = ["partition", "offset"] if schema is RECORD else None
-    return spread_small_scan(reader.parquet(table_path(data_dir, name)), keys)
+    return spread_small_scan(df, keys)
 
 
 def spread_small_scan(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
