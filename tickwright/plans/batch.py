@@ -88,6 +88,10 @@ def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_heavy_symbols(_ticks(spark, data_dir))
 
 
+def last_trade_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.last_trade_board(_ticks(spark, data_dir))
+
+
 def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit reads the decoded ticks three times (the ticks, their per-record
     maxima and the chunk summary), so they are decoded once and written as a
