@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -248,3 +249,39 @@ def test_watched_feed_applies_commands_added_between_batches(spark, tmp_path):
     )
     tick_file(f"{src}/3", 3, "BBB")
     assert run() == ["AAA", "BBB"]
+
+
+def test_live_feed_watermark_keeps_late_ticks_and_drops_those_behind_it(spark, tmp_path):
+    """Four micro-batches of made-up ticks, 30-second windows and a two-minute
+    watermark: a tick five seconds late is averaged in, one behind the watermark
+    is dropped, and an open window is not published."""
+    import datetime as dt
+
+    from tickwright.schemas import RECORD
+
+    batches = [
+        [("A", "14:30:00", 10), ("A", "14:30:29", 20), ("B", "14:30:10", 5), ("A", "14:30:30", 40)],
+        [("A", "14:30:05", 30), ("A", "14:35:00", 50)],
+        [("A", "14:35:10", 60)],
+        [("A", "14:30:01", 999)],
+    ]
+    src = str(tmp_path / "ticks")
+    offset = 0
+    for number, ticks_ in enumerate(batches):
+        rows = []
+        for symbol, clock, price in ticks_:
+            value = f'[{{"StockSymbol":"{symbol}","LastTradePrice":{price},"LastTradeDateTime":"2019-10-18T{clock}Z"}}]'
+            rows.append((None, value, "stock-analyzer", 0, offset, dt.datetime(2019, 10, 18, 14, 30)))
+            offset += 1
+        spark.createDataFrame(rows, RECORD).coalesce(1).write.parquet(f"{src}/{number}")
+        # Distinct modification times keep the files in batch order.
+        time.sleep(1.1)
+    source = (
+        spark.readStream.schema(RECORD)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", "1")
+        .parquet(src)
+    )
+    run_to_completion(feeds.live_average_feed(source, str(tmp_path / "out"), str(tmp_path / "ckpt")))
+    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).select("symbol", "timestamp", "average").collect())
+    assert got == [("A", 1571409030, 20.0), ("A", 1571409060, 40.0), ("B", 1571409030, 5.0)]
