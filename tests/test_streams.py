@@ -285,3 +285,29 @@ def test_live_feed_watermark_keeps_late_ticks_and_drops_those_behind_it(spark, t
     run_to_completion(feeds.live_average_feed(source, str(tmp_path / "out"), str(tmp_path / "ckpt")))
     got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).select("symbol", "timestamp", "average").collect())
     assert got == [("A", 1571409030, 20.0), ("A", 1571409060, 40.0), ("B", 1571409030, 5.0)]
+
+
+def test_quote_landing_stream_restart_lands_each_response_once(spark, sf, tmp_path):
+    from tickwright.operators.vendor import quote_failed_responses, quote_flatten
+    from tickwright.schemas import QUOTE_RESPONSE
+
+    responses = read_table(spark, sf, "quote_responses")
+    median = responses.agg(F.percentile_approx("response_id", 0.5)).first()[0]
+    src = str(tmp_path / "responses")
+
+    def run():
+        stream = spark.readStream.schema(QUOTE_RESPONSE).option("recursiveFileLookup", "true").parquet(src)
+        q = loads.quote_landing_stream(
+            spark, stream, str(tmp_path / "quotes"), str(tmp_path / "quarantine"), str(tmp_path / "ckpt")
+        )
+        run_to_completion(q)
+
+    responses.where(F.col("response_id") <= median).write.parquet(f"{src}/a")
+    run()
+    responses.where(F.col("response_id") > median).write.parquet(f"{src}/b")
+    run()
+    cols = ["response_id", "position", "symbol", "price", "volume", "localDateTime"]
+    landed = spark.read.parquet(str(tmp_path / "quotes")).select(*cols)
+    assert same(landed, quote_flatten(responses).select(*cols))
+    failed = spark.read.parquet(str(tmp_path / "quarantine")).select("response_id", "reason")
+    assert same(failed, quote_failed_responses(responses).select("response_id", "reason"))
