@@ -51,7 +51,7 @@ def history_daily_backfill(
         if date in done:
             continue
         day = staged.where(F.col("trade_date") == F.lit(date)).drop("trade_date")
-        history.bar_upsert(spark, day, table_path, f"{work_path}/merge/{date.isoformat()}")
+        history.bar_upsert(spark, day, table_path, f"{work_path}/merge/{date.isoformat()}", dates=[date])
         marker = spark.createDataFrame([(date,)], "trade_date date")
         marker.write.mode("append").parquet(progress_path)
     return table_path
