@@ -89,8 +89,10 @@ def decode_bars(records: DataFrame) -> DataFrame:
 
 def bar_parse(records: DataFrame) -> DataFrame:
     """Typed history rows of the accepted bar records; repeated records once.
-    Decoding and validation run map-side; only accepted rows are shuffled."""
-    return decode_bars(records).dropDuplicates(["partition", "seq"])
+    Decoding and validation run map-side; only accepted rows are shuffled.
+    Copies of a record decode to identical rows, so ``distinct`` removes them
+    with a hash aggregation rather than a sort."""
+    return decode_bars(records).distinct()
 
 
 def bar_rejects(records: DataFrame) -> DataFrame:

@@ -81,10 +81,11 @@ def decode_ticks(records: DataFrame) -> DataFrame:
 def tick_parse(records: DataFrame) -> DataFrame:
     """Typed ticks, one per valid array element; repeated records count once.
 
-    Elements are decoded map-side and the repetition is removed on the tick
-    identity (partition, offset, position), which is near unique, so the one
-    shuffle spreads evenly and carries only the narrow decoded columns."""
-    return decode_ticks(records).dropDuplicates(TICK_ID)
+    Elements are decoded map-side. Copies of a record are identical and decode
+    to identical rows, so the repetition is removed with ``distinct`` over the
+    decoded columns: a hash aggregation (no sort) keyed by the near-unique tick
+    identity, whose one shuffle spreads evenly and carries only narrow rows."""
+    return decode_ticks(records).distinct()
 
 
 def tick_rejects(records: DataFrame) -> DataFrame:
