@@ -38,18 +38,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_small_scan(df, keys)
 
 
-def spread_small_scan(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Decoding JSON is CPU work done right after the scan. A large table yields
-    many splits and is left as it is; a table of one or two small files (one
-    Parquet row group cannot be split) would otherwise be decoded by one task,
-    so it is spread over every core first. The shuffle this adds only happens
-    when the input is that small. With ``keys`` (the record identity of a
-    topic) rows are spread by their hash, so copies of a record meet in one
-    task and removing repeats later needs no second shuffle."""
+# A scan is spread over the cores only when its files hold at most this many
+# bytes; larger inputs have enough splits to keep the cluster busy on their own.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def spread_small_scan(df: DataFrame, keys: list[str] | None = None, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread a small scan that yields fewer splits than the cluster has cores.
+
+    Decoding JSON is CPU work done right after the scan. A table of one or two
+    small files (one Parquet row group cannot be split) would be decoded by one
+    task, so it is spread over every core first. Only inputs of at most
+    ``max_bytes`` (from the scan's file sizes) are spread, so a large table is
+    never shuffled for this. With ``keys`` (the record identity of a topic)
+    rows are spread by their hash, so copies of a record meet in one task and
+    removing repeats later needs no second shuffle."""
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        if size > max_bytes:
+            return df
         splits = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without a SparkContext (Spark Connect) keep the scan as is.
