@@ -80,15 +80,17 @@ def subscription_intervals(commands: DataFrame) -> DataFrame:
     )
 
 
-def _interval_join(ticks: DataFrame, intervals: DataFrame, commands: DataFrame) -> DataFrame:
+def _interval_join(
+    rows: DataFrame, intervals: DataFrame, commands: DataFrame, time: str = "trade_time"
+) -> DataFrame:
     # Each interval starts with a command, so the log's size bounds theirs.
     bounds = broadcast_if_bounded(intervals.select("symbol", "start", "end"), commands)
-    t = ticks.alias("t")
+    t = rows.alias("t")
     i = bounds.alias("i")
     cond = (
         (F.col("t.symbol") == F.col("i.symbol"))
-        & (F.col("t.trade_time") >= F.col("i.start"))
-        & (F.col("i.end").isNull() | (F.col("t.trade_time") < F.col("i.end")))
+        & (F.col(f"t.{time}") >= F.col("i.start"))
+        & (F.col("i.end").isNull() | (F.col(f"t.{time}") < F.col("i.end")))
     )
     return t.join(i, cond, "left_semi")
 
@@ -100,6 +102,13 @@ def subscription_filter(ticks: DataFrame, commands: DataFrame) -> DataFrame:
     return _interval_join(ticks, subscription_intervals(commands), commands)
 
 
+def watched_quote_poll(quotes: DataFrame, commands: DataFrame) -> DataFrame:
+    """Quote rows whose symbol was watched when their response was fetched: a
+    watch interval of the symbol has start <= fetched_at < end (no end: still
+    watched). These are the quotes a poller that follows the watchlist collects."""
+    return _interval_join(quotes, subscription_intervals(commands), commands, time="fetched_at")
+
+
 def watchlist_filter(ticks: DataFrame, commands: DataFrame, complement: bool = False) -> DataFrame:
     """Ticks of symbols on the final watchlist (or, with ``complement``, of the
     other symbols)."""

@@ -281,6 +281,12 @@ def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlist.subscription_filter(_ticks(spark, data_dir), _commands(spark, data_dir))
 
 
+def watched_quote_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+    quotes = vendor.quote_flatten(read_table(spark, data_dir, "quote_responses"))
+    kept = watchlist.watched_quote_poll(quotes, _commands(spark, data_dir))
+    return kept.select("response_id", "position", "symbol", "price", "volume", "localDateTime", "fetched_at")
+
+
 def watchlist_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlist.watchlist_daily_snapshot(_commands(spark, data_dir))
 
