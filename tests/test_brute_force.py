@@ -166,6 +166,14 @@ def test_price_direction_model_scores_held_out_windows(spark, sf):
     assert pdf["timestamp"].min() >= span[0] + 0.5 * (span[1] - span[0])
 
 
+def test_price_direction_model_beats_the_majority_guess_on_held_out_windows(spark, sf):
+    from tickwright.operators.models import direction_accuracy
+
+    summary = direction_accuracy(batch.price_direction_model(spark, sf)).first()
+    assert summary["windows"] > 1000
+    assert summary["accuracy"] >= summary["majority_baseline"] + 0.05
+
+
 def test_bar_anomaly_scores_are_z_scores_per_symbol(spark, sf):
     scored = batch.bar_anomaly_scores(spark, sf).toPandas()
     hist = spark.read.parquet(f"{sf}/bar_history.parquet").toPandas()

@@ -88,6 +88,18 @@ def price_direction_model(
         data.unpersist()
 
 
+def direction_accuracy(scored: DataFrame) -> DataFrame:
+    """One row summarising scored held-out windows: how many, the share
+    predicted correctly, and the share a constant guess of the majority
+    direction would get right."""
+    rise = F.avg("label")
+    return scored.agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.greatest(rise, 1 - rise).alias("majority_baseline"),
+    )
+
+
 def bar_anomaly_scores(history: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Score each stored bar against its symbol's normal behaviour.
 
