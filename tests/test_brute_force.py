@@ -187,6 +187,25 @@ def test_bar_anomaly_scores_are_z_scores_per_symbol(spark, sf):
     assert len(scored) == len(hist)
 
 
+def test_bar_anomaly_scores_flag_an_extreme_bar(spark, sf):
+    from tickwright.operators.models import bar_anomaly_scores
+
+    hist = spark.read.parquet(f"{sf}/bar_history.parquet")
+    sym, t = hist.orderBy("stock_symbol", "trade_time").select("stock_symbol", "trade_time").first()
+    # A made-up bar of that symbol that moves 30 % within the minute.
+    extreme = hist.where((F.col("stock_symbol") == sym) & (F.col("trade_time") == t)).select(
+        "stock_symbol", (F.col("trade_time") + F.expr("INTERVAL 7 DAYS")).alias("trade_time"),
+        "open_price", (F.col("open_price") * 1.3).alias("high_price"), "low_price",
+        (F.col("open_price") * 1.3).alias("close_price"), "volume", F.lit(-1).cast("long").alias("seq"),
+        "trade_date",
+    )
+    scored = bar_anomaly_scores(hist.unionByName(extreme))
+    row = scored.where(F.col("stock_symbol") == sym).orderBy(F.col("score").desc()).first()
+    assert row["anomaly"] and row["trade_time"] == t + dt.timedelta(days=7)
+    share = scored.agg(F.avg(F.col("anomaly").cast("double"))).first()[0]
+    assert share < 0.02
+
+
 def test_range_read_prunes_date_partitions(spark, tmp_path, sf):
     hist = spark.read.parquet(f"{sf}/bar_history.parquet")
     hist.write.partitionBy("trade_date").parquet(str(tmp_path / "h"))
