@@ -311,3 +311,31 @@ def test_quote_landing_stream_restart_lands_each_response_once(spark, sf, tmp_pa
     assert same(landed, quote_flatten(responses).select(*cols))
     failed = spark.read.parquet(str(tmp_path / "quarantine")).select("response_id", "reason")
     assert same(failed, quote_failed_responses(responses).select("response_id", "reason"))
+
+
+def test_bar_correction_stream_reports_each_corrected_bar_once(spark, sf, tmp_path):
+    expected = bars.bar_correction_log(bars.bar_parse(read_table(spark, sf, "bar_records"))).select(
+        "stock_symbol", "trade_time", "versions", "first_close", "last_close"
+    )
+    assert same(streams.bar_correction_stream(spark, sf), expected)
+    # Split by arrival time over two landed files with a restart: a bar is
+    # reported at most once, only bars with a correction are reported, and a
+    # correction is missed only when it arrives more than the watermark behind.
+    recs = read_table(spark, sf, "bar_records")
+    middle = recs.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
+    src = str(tmp_path / "src")
+    from tickwright.schemas import RECORD
+
+    def run():
+        stream = spark.readStream.schema(RECORD).option("recursiveFileLookup", "true").parquet(src)
+        run_to_completion(feeds.bar_correction_stream(stream, str(tmp_path / "out"), str(tmp_path / "ckpt")))
+        return spark.read.schema(feeds.CORRECTION_OUTPUT).parquet(str(tmp_path / "out"))
+
+    recs.where(F.unix_micros("timestamp") <= middle).write.parquet(f"{src}/a")
+    run()
+    recs.where(F.unix_micros("timestamp") > middle).write.parquet(f"{src}/b")
+    got = run()
+    keys = ["stock_symbol", "trade_time"]
+    assert got.count() == got.select(*keys).distinct().count()
+    assert got.select(*keys).subtract(expected.select(*keys)).count() == 0
+    assert got.count() >= 0.9 * expected.count()

@@ -51,6 +51,15 @@ def stream_trailing_points(spark: SparkSession, data_dir: str, n: int = 100) ->
     return feeds.read_trailing_series(spark, f"{work}/sink")
 
 
+def bar_correction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "bar_correction_stream")
+    q = feeds.bar_correction_stream(
+        stream_table(spark, data_dir, "bar_records"), f"{work}/sink", f"{work}/checkpoint"
+    )
+    run_to_completion(q)
+    return spark.read.schema(feeds.CORRECTION_OUTPUT).parquet(f"{work}/sink")
+
+
 def _load_history(spark: SparkSession, data_dir: str, work: str) -> str:
     seed = read_table(spark, data_dir, "bar_history")
     q = loads.bar_history_load(

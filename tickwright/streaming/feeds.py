@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.analytics import exact_mean
+from ..operators.bars import decode_bars
 from ..operators.points import CHART_CHANNEL, point_decode
 from ..operators.ticks import TICK_ID, decode_ticks
 from ..operators.watchlist import subscription_filter
@@ -169,3 +170,70 @@ def read_trailing_series(spark: SparkSession, sink: str) -> DataFrame:
     return current.groupBy("symbol").agg(
         F.array_sort(F.collect_list(F.struct("seq", "x", "y"))).alias("values")
     )
+
+
+# -- bar corrections ---------------------------------------------------------
+
+CORRECTION_OUTPUT = (
+    "stock_symbol string, trade_time timestamp, versions long, first_close double, last_close double"
+)
+CORRECTION_STATE = "versions string, reported boolean"
+
+
+def _corrections():
+    """The state function, self-contained so executors need only pandas."""
+    value_columns = ["open_price", "high_price", "low_price", "close_price", "volume"]
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        held, reported = state.get if state.exists else ("[]", False)
+        # One entry per distinct value tuple: the tuple, its earliest and latest
+        # (seq, partition) and the close at each.
+        versions = {tuple(v[0]): v[1:] for v in json.loads(held)}
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                values = tuple(float(getattr(row, c)) for c in value_columns)
+                order = [int(row.seq), int(row.partition)]
+                first, last = versions.get(values, (order, order))
+                versions[values] = (min(first, order), max(last, order))
+        if not reported and len(versions) >= 2:
+            firsts = min(versions.items(), key=lambda kv: kv[1][0])
+            lasts = max(versions.items(), key=lambda kv: kv[1][1])
+            reported = True
+            yield pd.DataFrame(
+                {
+                    "stock_symbol": [key[0]],
+                    "trade_time": [key[1]],
+                    "versions": [len(versions)],
+                    "first_close": [firsts[0][3]],
+                    "last_close": [lasts[0][3]],
+                }
+            )
+        state.update((json.dumps([[list(k), *v] for k, v in versions.items()]), reported))
+        # Forget the bar once the watermark passes its minute.
+        state.setTimeoutTimestamp(int(pd.Timestamp(key[1]).timestamp() * 1000) + 60_000)
+
+    return update
+
+
+def bar_correction_stream(
+    bar_records: DataFrame,
+    sink: str,
+    checkpoint: str,
+    watermark: str = "1 day",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Report each bar once, when its first correction arrives: the first send
+    whose values differ from an earlier send of the same symbol and minute.
+
+    State per bar is the set of distinct value tuples seen, small and dropped
+    once the watermark (``watermark`` behind the newest bar) passes the bar's
+    minute; sends arriving later than that are not considered."""
+    bars_ = decode_bars(bar_records).withWatermark("trade_time", watermark)
+    reported = bars_.groupBy("stock_symbol", "trade_time").applyInPandasWithState(
+        _corrections(), CORRECTION_OUTPUT, CORRECTION_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    writer = reported.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+    return start(writer, sink, trigger or DEFAULT_TRIGGER)
