@@ -32,6 +32,7 @@ SOURCE_SCHEMAS = {
     "intraday-bar-publish": INTRADAY_RESPONSE,
     "quote-tick-publish": QUOTE_RESPONSE,
     "watchlist-service": WATCH_COMMAND,
+    "bar-corrections": RECORD,
 }
 
 
@@ -90,6 +91,8 @@ def main(argv: list[str] | None = None) -> None:
         _make_dirs(spark, args.work)
         points = feeds.watched_average_feed(spark, args.work, args.sink, f"{args.checkpoint}/points", trigger=trigger)
         queries = [stage, points]
+    elif job == "bar-corrections":
+        queries = [feeds.bar_correction_stream(source, args.sink, args.checkpoint, trigger=trigger)]
     elif job == "trailing-points":
         queries = [feeds.stream_trailing_points(source, args.sink, args.checkpoint, trigger=trigger)]
     elif job == "bar-history-load":
