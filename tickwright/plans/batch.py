@@ -105,7 +105,7 @@ def price_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_console_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return records.batch_preview(read_table(spark, data_dir, "tick_records"), n)
+    return records.batch_preview(read_table(spark, data_dir, "tick_records", spread=False), n)
 
 
 def channel_relay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,8 @@ def envelope_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    both = read_table(spark, data_dir, "tick_records").unionByName(read_table(spark, data_dir, "bar_records"))
+    ticks_ = read_table(spark, data_dir, "tick_records", spread=False)
+    both = ticks_.unionByName(read_table(spark, data_dir, "bar_records", spread=False))
     return audits.offset_gap_audit(both)
 
 

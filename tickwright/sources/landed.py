@@ -25,14 +25,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table read in batch with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """One landed table read in batch with its declared schema. ``spread=False``
+    keeps the scan as it is, for jobs that do not decode the JSON text."""
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(data_dir, name))
-    if name not in DECODED_TABLES:
+    if not spread or name not in DECODED_TABLES:
         return df
     keys = ["partition", "offset"] if schema is RECORD else None
     return spread_small_scan(df, keys)
