@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import decontamination, lines, packing, simhash, toxicity
+from tickwright.llm import (
+    chat,
+    decontamination,
+    language_model,
+    lines,
+    packing,
+    pages,
+    sharding,
+    simhash,
+    syncmers,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +81,60 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that repeats one of an earlier document, exactly or nearly:
     doc_id, line, and the key of its normalised text."""
     return lines.repeated_lines(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a language model and by word shares,
+    both learnt outside the held-out seventh: doc_id, held_out, n_tokens, n_known,
+    train_tokens, base_score, score."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scores = language_model.score_documents(_table(spark, folder, "documents"), ~held_out)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in one of 16 shards of near equal bytes: doc_id, size,
+    text_crc32, law (what holds for the shards), shard, slot, grown_shard (null:
+    shards don't follow from doc_id alone)."""
+    placed = sharding.sharded(_table(spark, folder, "documents"), shards=16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def maximal_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged conversations rendered for training, without those that a longer one
+    starts with: conv_id, part, n_turns, text."""
+    return chat.maximal_transcripts(_table(spark, folder, "conversations"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a fingerprint survives an edit: every document against itself with the
+    second half replaced by the start of the next document, and against that one.
+    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    near_edited, near_next."""
+    rows = syncmers.with_next_text(_table(spark, folder, "documents"))
+    half = F.floor(F.char_length("text") / 2).cast("int")
+    edited = F.concat(F.left("text", F.char_length("text") - half), F.left("next_text", half))
+    prints = rows.withColumn("edited", edited).select(
+        "doc_id",
+        F.char_length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        *[syncmers.fingerprint(F.col(c)).alias(f"{c}_print") for c in ("text", "edited", "next_text")],
+    )
+    return prints.select(
+        "doc_id", "n_chars", "edited_sha256",
+        F.array_join(F.transform("text_print", lambda h: h.cast("string")), " ").alias("fingerprint"),
+        F.array_join(F.transform("edited_print", lambda h: h.cast("string")), " ").alias("edited_fingerprint"),
+        syncmers.likeness(F.col("text_print"), F.col("edited_print")).alias("near_edited"),
+        syncmers.likeness(F.col("text_print"), F.col("next_text_print")).alias("near_next"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page: page_id, url, text, n_chars."""
+    found = pages.extracted(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
