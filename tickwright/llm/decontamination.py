@@ -29,11 +29,11 @@ def normal(text: str | None) -> str:
 class ItemSearch:
     """Finds the items of one block in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[str], error_rate: float):
         self.items, self.pieces = items, ahocorasick.Automaton()
-        self.errors = [int(len(text) * error_rate) for _, text in items]
+        self.errors = [int(len(text) * error_rate) for text in items]
         places: dict[str, list[tuple[int, int]]] = {}
-        for number, (_, text) in enumerate(items):
+        for number, text in enumerate(items):
             count = self.errors[number] + 1
             cuts = [len(text) * i // count for i in range(count + 1)]
             for start, end in zip(cuts, cuts[1:]):
@@ -51,7 +51,7 @@ class ItemSearch:
                 starts.setdefault(number, set()).add(end + 1 - offset)
         found = {}
         for number, places in starts.items():
-            item, errors = self.items[number][1], self.errors[number]
+            item, errors = self.items[number], self.errors[number]
             seen = None
             for place in sorted(places):
                 if seen is not None and place <= seen + errors:
@@ -88,15 +88,15 @@ def contaminated(
     def over_block(block: int) -> DataFrame:
         rows = (
             benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+            .where(F.size(F.split(F.trim("text"), r"\s+")) >= min_words)
             .select("item_id", "text")
-            .collect()
+            .toArrow()
+            .combine_chunks()
         )
-        items = [(r[0], normal(r[1])) for r in rows]
-        items = [x for x in items if len(x[1].split()) >= min_words]
+        items, ids = [normal(t) for t in rows.column(1).to_pylist()], rows.column(0)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             search = ItemSearch(items, error_rate)
-            ids = pa.array([x[0] for x in items]) if items else None
             for batch in in_slices(batches):
                 found = [
                     (row, number, *place)
@@ -108,7 +108,7 @@ def contaminated(
                     yield pa.record_batch(
                         [
                             batch.column(0).take(pa.array(row)),
-                            ids.take(pa.array(number)),
+                            ids.take(pa.array(number)).combine_chunks(),
                             pa.array(missed, pa.int32()),
                             pa.array(start, pa.int64()),
                             pa.array(end, pa.int64()),

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Hashable, Sequence
 
-def _positions(pattern: str) -> dict[str, int]:
-    found: dict[str, int] = {}
+
+def _positions(pattern: Sequence[Hashable]) -> dict[Hashable, int]:
+    found: dict[Hashable, int] = {}
     for i, c in enumerate(pattern):
         found[c] = found.get(c, 0) | 1 << i
     return found
 
 
-def distance(a: str, b: str) -> int:
-    """Insertions, deletions and substitutions that turn ``a`` into ``b``."""
+def distance(a: Sequence[Hashable], b: Sequence[Hashable]) -> int:
+    """Insertions, deletions and substitutions that turn ``a`` into ``b``, two strings
+    or two lists of words."""
     start, shorter = 0, min(len(a), len(b))
     while start < shorter and a[start] == b[start]:
         start += 1
@@ -28,7 +31,7 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
     return _run(pattern, text, anywhere=True)
 
 
-def _run(pattern: str, text: str, anywhere: bool) -> tuple[int, int]:
+def _run(pattern: Sequence[Hashable], text: Sequence[Hashable], anywhere: bool) -> tuple[int, int]:
     equal, last = _positions(pattern), 1 << len(pattern) - 1
     full = 2 * last - 1
     up, down, score = full, 0, len(pattern)
