@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tickwright.operators import bars, points, records, ticks, vendor, watchlist
+from tickwright.operators import analytics, bars, history, points, records, ticks, vendor, watchlist
 from tickwright.schemas import CHANNEL_MESSAGE, INTRADAY_RESPONSE, QUOTE_RESPONSE, RECORD, WATCH_COMMAND
 
 # Naive times are read in the UTC session zone; T0 is epoch second 1571409000.
@@ -274,3 +274,32 @@ def test_daily_snapshot_repeated_adds_straddling_midnight(spark):
         ((day + dt.timedelta(days=2)).date(), "A", day + dt.timedelta(days=1, seconds=1)),
         ((day + dt.timedelta(days=2)).date(), "B", day + dt.timedelta(days=2)),
     ]
+
+
+def test_small_and_huge_prices_average_exactly(spark):
+    rows = [("A", T0, 4e-7), ("A", T0, 4e-7), ("B", T0, 1e20), ("C", T0, 1.23456789)]
+    ticks_ = spark.createDataFrame(rows, "symbol string, trade_time timestamp, price double")
+    found = {r["symbol"]: r["average"] for r in analytics.average_price(ticks_).collect()}
+    assert found == {"A": 4e-7, "B": 1e20, "C": 1.23456789}
+
+
+def test_a_bar_time_that_no_timestamp_holds_is_malformed(spark):
+    bar = '{"dateTime": %s, "open": 1.0, "high": 1.0, "low": 1.0, "close": 1.0, "volume": 1}'
+    rows = [("A", bar % t, 0, i) for i, t in enumerate(("1772461800000000000", "1e30", "1772461800000"))]
+    recs = _records(spark, rows)
+    assert [r["offset"] for r in bars.bar_rejects(recs).where("reason = 'malformed'").orderBy("offset").collect()] == [0, 1]
+    assert bars.bar_parse(recs).count() == 1
+
+
+def test_an_interrupted_merge_publishes_what_it_staged(spark, tmp_path):
+    table, staging = f"{tmp_path}/history", f"{tmp_path}/staging"
+    bar = '{"dateTime": %d, "open": 1.0, "high": 1.0, "low": 1.0, "close": 1.0, "volume": 1}'
+    first, second = (bars.decode_bars(_records(spark, [(s, bar % 1772461800000, 0, i)])) for i, s in enumerate("AB"))
+    history.bar_table_create(spark, table, None)
+    history.bar_upsert(spark, first, table, f"{staging}/1")
+    history.bar_upsert(spark, second, table, f"{staging}/2")
+    # As after a stop between deleting the old partition and moving in the new one.
+    empty = f"{tmp_path}/other"
+    history.bar_table_create(spark, empty, None)
+    history.bar_upsert(spark, second, empty, f"{staging}/2")
+    assert {r["stock_symbol"] for r in history.read_history(spark, empty).collect()} == {"A", "B"}

@@ -20,6 +20,8 @@ from .records import RECORD_ID, distinct_records
 # Field names a bar value may carry.
 BAR_FIELDS = ["dateTime", "open", "high", "low", "close", "adjustedClose", "volume"]
 BAR_KEY = ["stock_symbol", "trade_time"]
+# Epoch milliseconds of the years 1 to 9999, which a timestamp can hold.
+TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 REJECT_REASONS = ["malformed", "unknown_field", "missing_time", "missing_symbol"]
 
 
@@ -30,10 +32,11 @@ def _bar_reason(v: Column, key: Column, value: Column) -> Column:
     non_number = F.lit(False)
     for f in fields.values():
         non_number = non_number | (J.is_present(f) & ~J.is_number(f))
+    outside = ~F.coalesce(J.number_field(v, "dateTime").between(*TIME_RANGE), F.lit(True))
     allowed = F.array(*[F.lit(n) for n in BAR_FIELDS])
     unknown = F.exists(F.json_object_keys(value), lambda k: ~F.array_contains(allowed, k))
     return (
-        F.when(value.isNull() | v.isNull() | ~J.is_object(v) | non_number, "malformed")
+        F.when(value.isNull() | v.isNull() | ~J.is_object(v) | non_number | outside, "malformed")
         .when(unknown, "unknown_field")
         .when(~J.is_present(fields["dateTime"]), "missing_time")
         .when(key.isNull(), "missing_symbol")
@@ -48,7 +51,10 @@ def _bar_values(v: Column) -> list[Column]:
     def price(name: str) -> Column:
         return F.coalesce(J.number_field(v, name), F.lit(0.0))
 
-    millis = F.try_variant_get(J.field(v, "dateTime"), "$", "bigint")
+    # Rejected bars are decoded too before they are filtered out.
+    millis = F.when(
+        J.number_field(v, "dateTime").between(*TIME_RANGE), F.try_variant_get(J.field(v, "dateTime"), "$", "bigint")
+    )
     return [
         F.timestamp_millis(millis).alias("trade_time"),
         price("open").alias("open_price"),

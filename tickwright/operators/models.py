@@ -13,7 +13,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small
 from .analytics import windowed_average
 
 DIRECTION_LAGS = 3
@@ -125,7 +124,7 @@ def bar_anomaly_scores(history: DataFrame, threshold: float = 4.0) -> DataFrame:
         *[F.avg(n).alias(f"{n}_mean") for n in names],
         *[F.stddev_samp(n).alias(f"{n}_sd") for n in names],
     )
-    joined = feats.join(broadcast_if_small(stats, 1_000_000), "stock_symbol")
+    joined = feats.join(stats, "stock_symbol")
 
     def z(n: str):
         sd = F.col(f"{n}_sd")

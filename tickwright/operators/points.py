@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..functions import json as J
 from ..functions.sequence import previous_in_order
 from ..functions.time import clock_label
-from ..session import broadcast_if_bounded, broadcast_if_small
 from .watchlist import watchlist_state
 
 CHART_CHANNEL = "average-stock-price"
@@ -91,16 +90,13 @@ def _series_values(points: DataFrame, n: int, order: str) -> DataFrame:
 
 
 def chart_series(
-    points: DataFrame, watchlist: DataFrame, n: int = 100, order: str = "seq", checked: bool = False
+    points: DataFrame, watchlist: DataFrame, n: int = 100, order: str = "seq"
 ) -> DataFrame:
     """One series per watched symbol: its points since the watch began, the ``n``
     greatest in ``order``, ascending, labelled with UTC clock time. A watched
     symbol without points gets an empty series; points of unwatched symbols are
-    ignored. ``checked`` says the caller has already decided on broadcasting
-    the watchlist."""
+    ignored."""
     watched = watchlist.select("symbol", "since")
-    if not checked:
-        watched = broadcast_if_small(watched)
     since_points = points.join(watched, "symbol").where(
         F.col("x") >= F.unix_micros(F.col("since")) / 1e6
     )
@@ -114,14 +110,14 @@ def chart_series(
 def dashboard_series(points: DataFrame, commands: DataFrame, n: int = 100) -> DataFrame:
     """The dashboard's chart data: per watched symbol its last ``n`` points by
     arrival since it was added."""
-    watched = broadcast_if_bounded(watchlist_state(commands), commands)
-    return chart_series(points, watched, n, order="seq", checked=True)
+    watched = watchlist_state(commands)
+    return chart_series(points, watched, n, order="seq")
 
 
 def unwatched_point_report(points: DataFrame, commands: DataFrame) -> DataFrame:
     """Symbols with points although nobody watches them: point count, the
     greatest seq and that point's x."""
-    watched = broadcast_if_bounded(watchlist_state(commands).select("symbol"), commands)
+    watched = watchlist_state(commands).select("symbol")
     unwatched = points.join(watched, "symbol", "left_anti")
     return unwatched.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("points"),

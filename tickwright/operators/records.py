@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RECORD_ID = ["partition", "offset"]
+RECORD_ID = ["topic", "partition", "offset"]
 
 
 def distinct_records(records: DataFrame, identity: list[str] | None = None) -> DataFrame:
@@ -29,17 +29,17 @@ def batch_preview(records: DataFrame, n: int = 10) -> DataFrame:
     ``limit`` rows, no full shuffle); copies of a record are adjacent in that
     order, so once those rows hold ``n`` distinct records, or the topic has no
     more rows, they contain the answer. Otherwise ``limit`` grows."""
-    ordered = records.select("key", "value", "partition", "offset").orderBy("partition", "offset")
+    ordered = records.select("key", "value", *RECORD_ID).orderBy("partition", "offset", "topic")
     limit = max(4 * n, 16)
     while True:
         top = ordered.limit(limit)
-        rows, distinct = top.agg(F.count(F.lit(1)), F.count_distinct("partition", "offset")).first()
+        rows, distinct = top.agg(F.count(F.lit(1)), F.count_distinct(*RECORD_ID)).first()
         if distinct >= n or rows < limit:
             break
         limit *= 4
-    first = top.dropDuplicates(RECORD_ID).orderBy("partition", "offset").limit(n)
+    first = top.dropDuplicates(RECORD_ID).orderBy("partition", "offset", "topic").limit(n)
     return first.select(
-        F.row_number().over(Window.orderBy("partition", "offset")).cast("int").alias("position"),
+        F.row_number().over(Window.orderBy("partition", "offset", "topic")).cast("int").alias("position"),
         "key",
         "value",
         "partition",

@@ -102,10 +102,8 @@ def tick_rejects(records: DataFrame) -> DataFrame:
         .when(F.size(arr) == 0, "empty_array")
         .when(~F.exists(arr, is_valid_tick), "no_valid_element")
     )
-    rejected = records.select("partition", "offset", "value", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
-    return distinct_records(rejected)
+    rejected = distinct_records(records.withColumn("reason", reason).where(F.col("reason").isNotNull()))
+    return rejected.select("partition", "offset", "value", "reason")
 
 
 def tick_feed_encode(ticks: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ..functions.sequence import previous_in_order, running_max_before
 from ..functions.time import utc_date
-from ..session import broadcast_if_bounded
 
 
 def valid_commands(commands: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def _interval_join(
     rows: DataFrame, intervals: DataFrame, commands: DataFrame, time: str = "trade_time"
 ) -> DataFrame:
     # Each interval starts with a command, so the log's size bounds theirs.
-    bounds = broadcast_if_bounded(intervals.select("symbol", "start", "end"), commands)
+    bounds = intervals.select("symbol", "start", "end")
     t = rows.alias("t")
     i = bounds.alias("i")
     cond = (
@@ -112,7 +111,7 @@ def watched_quote_poll(quotes: DataFrame, commands: DataFrame) -> DataFrame:
 def watchlist_filter(ticks: DataFrame, commands: DataFrame, complement: bool = False) -> DataFrame:
     """Ticks of symbols on the final watchlist (or, with ``complement``, of the
     other symbols)."""
-    watched = broadcast_if_bounded(watchlist_state(commands).select("symbol"), commands)
+    watched = watchlist_state(commands).select("symbol")
     return ticks.join(watched, "symbol", "left_anti" if complement else "left_semi").select(*ticks.columns)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analytics, audits, bars, history, models, points, records, ticks, vendor, watchlist
-from ..session import broadcast_if_bounded, materialized, new_work_dir
+from ..session import materialized, new_work_dir
 from ..sources.landed import read_table
 
 # Default range of the range read: the busiest symbol over two weeks.
@@ -118,7 +118,7 @@ def price_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_console_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ten distinct tick records by partition and offset."""
-    return records.batch_preview(read_table(spark, data_dir, "tick_records", spread=False), n)
+    return records.batch_preview(read_table(spark, data_dir, "tick_records"), n)
 
 
 def channel_relay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +135,8 @@ def envelope_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of offsets missing from the landed tick and bar topics."""
-    ticks_ = read_table(spark, data_dir, "tick_records", spread=False)
-    both = ticks_.unionByName(read_table(spark, data_dir, "bar_records", spread=False))
+    ticks_ = read_table(spark, data_dir, "tick_records")
+    both = ticks_.unionByName(read_table(spark, data_dir, "bar_records"))
     return audits.offset_gap_audit(both)
 
 
@@ -383,5 +383,5 @@ def live_chart_end_to_end(spark: SparkSession, data_dir: str, n: int = 100) -> D
     avgs = analytics.average_price(kept).select(
         "symbol", F.col("timestamp").cast("double").alias("x"), F.col("average").alias("y")
     )
-    watched = broadcast_if_bounded(watchlist.watchlist_state(commands), commands)
-    return points.chart_series(avgs, watched, n, order="x", checked=True)
+    watched = watchlist.watchlist_state(commands)
+    return points.chart_series(avgs, watched, n, order="x")

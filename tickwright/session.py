@@ -12,7 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def build_session(app_name: str = "tickwright", master: str | None = None) -> SparkSession:
@@ -65,21 +64,3 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, f"materialized/{name}")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small;
-    otherwise leave the join to a shuffle (with adaptive skew splitting)."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
-def broadcast_if_bounded(df: DataFrame, bound: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast when ``bound``, an input with at least as many
-    rows as ``df`` can have, is proven small. Counting the input is a plain scan,
-    cheaper than running the plan of ``df`` twice."""
-    return F.broadcast(df) if row_count_at_most(bound, max_rows) else df

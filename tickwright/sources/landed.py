@@ -8,64 +8,28 @@ the same schema. A live deployment reads a topic with ``topic_scan``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ..schemas import RECORD, TABLE_SCHEMAS
 
 
-# Tables whose JSON text is decoded right after the scan; their CPU cost is in
-# the decode, so a scan with too few splits is spread before it.
-DECODED_TABLES = {"tick_records", "bar_records", "quote_responses", "channel_messages", "envelope_messages"}
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """One landed table read in batch with its declared schema. ``spread=False``
-    keeps the scan as it is, for jobs that do not decode the JSON text."""
+def read_table(spark: SparkSession, data_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """One landed table read in batch with its declared schema.
+
+    ``min_partitions`` shuffles the rows into that many tasks before they are
+    decoded, topic records by their identity. It helps where a table is a few
+    files that can't be split and is off by default."""
     schema = TABLE_SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(table_path(data_dir, name))
-    if not spread or name not in DECODED_TABLES:
-        return df
-    keys = ["partition", "offset"] if schema is RECORD else None
-    return spread_small_scan(df, keys)
-
-
-# A scan is spread over the cores only when its files hold at most this many
-# bytes; larger inputs have enough splits to keep the cluster busy on their own.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def spread_small_scan(df: DataFrame, keys: list[str] | None = None, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Spread a small scan that yields fewer splits than the cluster has cores.
-
-    Decoding JSON is CPU work done right after the scan. A table of one or two
-    small files (one Parquet row group cannot be split) would be decoded by one
-    task, so it is spread over every core first. Only inputs of at most
-    ``max_bytes`` (from the scan's file sizes) are spread, so a large table is
-    never shuffled for this. With ``keys`` (the record identity of a topic)
-    rows are spread by their hash, so copies of a record meet in one task and
-    removing repeats later needs no second shuffle."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        if size > max_bytes:
-            return df
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a SparkContext (Spark Connect) keep the scan as is.
+    if not min_partitions:
         return df
-    if splits < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
+    return df.repartition(min_partitions, *(["topic", "partition", "offset"] if schema is RECORD else []))
 
 
 def stream_table(
@@ -79,9 +43,7 @@ def stream_table(
 
     ``data_dir/name.parquet`` may be a folder that receives new files, or a
     single file in ``data_dir``; the file source cannot watch a lone file, so
-    then the folder is watched with a glob that admits only that file. A lone
-    file is one task per micro-batch, so its rows are spread over the cores
-    (by record identity for topic records) before any decoding."""
+    then the folder is watched with a glob that admits only that file."""
     schema = schema or TABLE_SCHEMAS[name]
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(schema)
@@ -89,14 +51,7 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_dir(spark, path):
         return reader.parquet(path)
-    stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:
-        return stream
-    if schema is RECORD:
-        return stream.repartition(cores, "partition", "offset")
-    return stream.repartition(cores)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -140,8 +95,6 @@ def topic_scan(
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.isdir(path.removeprefix("file:"))
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

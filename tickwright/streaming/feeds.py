@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..operators.analytics import exact_mean
 from ..operators.bars import decode_bars
 from ..operators.points import CHART_CHANNEL, point_decode
 from ..operators.ticks import TICK_ID, decode_ticks
@@ -35,7 +34,7 @@ def closed_window_points(
     """Streaming ticks to point messages, one per closed window."""
     watermarked = ticks.withWatermark("trade_time", watermark).dropDuplicates([*TICK_ID, "trade_time"])
     grouped = watermarked.groupBy(F.col("symbol"), F.window("trade_time", window).alias("w"))
-    agg = grouped.agg(exact_mean(F.col("price")).alias("average"))
+    agg = grouped.agg(F.avg("price").alias("average"))
     point = agg.select("symbol", F.unix_seconds(F.col("w.end")).alias("timestamp"), "average")
     return point.select(
         F.lit(channel).alias("channel"),
