@@ -9,16 +9,21 @@ partition, offset and the element's position, which order ticks in the topic.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
-from ..functions.time import format_utc_minute, parse_utc_tick_time
+from ..functions.time import format_utc_minute, parse_utc_tick_time, utc_date
 from .records import distinct_records
 
 TICK_ID = ["partition", "offset", "position"]
 TICK_COLUMNS = ["symbol", "price", "trade_time", "partition", "offset", "position"]
 
+# Microseconds of 1971-01-01 UTC: earlier record timestamps were sent in seconds.
+SECOND_STAMPS_END = 365 * 86_400 * 1_000_000
+
 # A price quoted as text: a decimal number whose integer digits may be grouped
 # by commas, such as 1,811.56.
 QUOTED_PRICE = r"^-?(\d{1,3}(,\d{3})+|\d+)(\.\d+)?$"
@@ -52,13 +57,19 @@ def is_valid_tick(element: Column) -> Column:
     )
 
 
-def decode_ticks(records: DataFrame) -> DataFrame:
+def decode_ticks(
+    records: DataFrame,
+    keep: Sequence[str] = (),
+    fields: Mapping[str, Callable[[Column], Column]] | None = None,
+) -> DataFrame:
     """Ticks of the given records, without removing repeated records: one row
-    per valid element of each record whose value is a JSON array.
+    per valid element of each record whose value is a JSON array. ``keep`` names
+    record columns to carry along, ``fields`` more values to take from an element.
 
     Each element is decoded once inside ``transform`` and the invalid ones are
     dropped by ``filter`` in the same expression; a row filter after the
     projection would be pushed below it and decode every field twice."""
+    fields = fields or {}
     elements = J.as_array(J.parse(F.col("value")))
     decoded = F.transform(
         elements,
@@ -67,14 +78,16 @@ def decode_ticks(records: DataFrame) -> DataFrame:
             _price(e).alias("price"),
             _trade_time(e).alias("trade_time"),
             i.alias("position"),
+            *[read(e).alias(name) for name, read in fields.items()],
         ),
     )
     valid = F.filter(
         decoded,
         lambda t: t["symbol"].isNotNull() & t["price"].isNotNull() & t["trade_time"].isNotNull(),
     )
-    return records.select("partition", "offset", F.explode(valid).alias("t")).select(
-        "t.symbol", "t.price", "t.trade_time", "partition", "offset", F.col("t.position").cast("int").alias("position")
+    return records.select("partition", "offset", *keep, F.explode(valid).alias("t")).select(
+        "t.symbol", "t.price", "t.trade_time", "partition", "offset", F.col("t.position").cast("int").alias("position"),
+        *keep, *[f"t.{name}" for name in fields],
     )
 
 
@@ -88,6 +101,25 @@ def tick_parse(records: DataFrame) -> DataFrame:
     return decode_ticks(records).distinct()
 
 
+def tick_delays(records: DataFrame) -> DataFrame:
+    """(arrival_date, whole_minutes, delay_us) for each tick: the UTC date its record
+    arrived, whether its time was sent without seconds, and the microseconds from
+    trade to arrival. Repeated records count once; records without a timestamp have
+    no arrival and are left out.
+
+    One producer stamps records in seconds where milliseconds belong, which puts
+    them in 1970; their distance from the epoch is taken times 1000."""
+    stamped = F.unix_micros("timestamp")
+    arrival = F.when(stamped < SECOND_STAMPS_END, stamped * 1000).otherwise(stamped)
+    without_seconds = {"whole_minutes": lambda e: F.length(J.string_field(e, "LastTradeDateTime")) == len("2026-03-02T14:30Z")}
+    ticks = decode_ticks(records.where("timestamp is not null"), ["timestamp"], without_seconds).distinct()
+    return ticks.select(
+        utc_date(F.timestamp_micros(arrival)).alias("arrival_date"),
+        "whole_minutes",
+        (arrival - F.unix_micros("trade_time")).alias("delay_us"),
+    )
+
+
 def tick_rejects(records: DataFrame) -> DataFrame:
     """Records that give no tick, with the first reason that applies.
 

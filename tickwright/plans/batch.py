@@ -111,6 +111,13 @@ def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_tick_audit(materialized(_ticks(spark, data_dir), "late_tick_audit"))
 
 
+def feed_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long prices took from trade to topic on each day, which tells how live
+    the chart is and which watermark suits it."""
+    delays = ticks.tick_delays(read_table(spark, data_dir, "tick_records"))
+    return audits.feed_delay_daily(materialized(delays, "feed_delay_daily"))
+
+
 def price_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-window price direction, learned from earlier windows and scored on the latest ones."""
     return models.price_direction_model(_ticks(spark, data_dir))

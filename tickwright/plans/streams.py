@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import ticks
+from ..operators import analytics, ticks, watchlist
 from ..operators.history import read_history
 from ..schemas import BAR_HISTORY_COLUMNS, RECORD, WATCH_COMMAND
-from ..session import new_work_dir
+from ..session import materialized, new_work_dir
 from ..sources.landed import read_table, stream_table, table_path
 from ..streaming import feeds, loads, relays
 from ..streaming.common import run_to_completion
@@ -80,6 +80,16 @@ def bar_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history(spark, path).select(*BAR_HISTORY_COLUMNS)
 
 
+def watchlist_change_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest price of each watched symbol and its change since the last close of an
+    earlier day: the tick topic joined with the history, loaded up to date first."""
+    watched = watchlist.watchlist_state(read_table(spark, data_dir, "watch_commands"))
+    found = ticks.decode_ticks(read_table(spark, data_dir, "tick_records"))
+    board = analytics.last_trade_board(found.join(watched.select("symbol"), "symbol", "left_semi"))
+    board = materialized(board, "watchlist_change_board")
+    return analytics.watchlist_change_board(watched, board, bar_history_load(spark, data_dir))
+
+
 def bar_topic_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "bar_topic_fanout")
     load, relay = loads.bar_topic_fanout(
