@@ -16,7 +16,7 @@ from tickwright.operators.analytics import average_price
 from tickwright.operators.history import read_history
 from tickwright.plans import batch, streams
 from tickwright.plans.backfill import history_daily_backfill
-from tickwright.schemas import BAR_HISTORY_COLUMNS, CHANNEL_MESSAGE
+from tickwright.schemas import BAR_HISTORY_COLUMNS, CHANNEL_MESSAGE, RECORD
 from tickwright.sources.landed import read_table, stream_table
 from tickwright.streaming import feeds, loads
 from tickwright.streaming.common import run_to_completion
@@ -189,7 +189,6 @@ def test_live_average_feed_restart_neither_loses_nor_repeats_windows(spark, sf):
     file's ticks, and every window the second file closes on time is published.
     (Late ticks of windows already published are dropped, as the watermark says.)"""
     from tickwright.operators.analytics import average_price
-    from tickwright.schemas import RECORD
 
     recs = read_table(spark, sf, "tick_records")
     median = recs.agg(F.percentile_approx("offset", 0.5)).first()[0]
@@ -257,7 +256,6 @@ def test_live_feed_watermark_keeps_late_ticks_and_drops_those_behind_it(spark, t
     is dropped, and an open window is not published."""
     import datetime as dt
 
-    from tickwright.schemas import RECORD
 
     batches = [
         [("A", "14:30:00", 10), ("A", "14:30:29", 20), ("B", "14:30:10", 5), ("A", "14:30:30", 40)],
@@ -324,7 +322,6 @@ def test_bar_correction_stream_reports_each_corrected_bar_once(spark, sf, tmp_pa
     recs = read_table(spark, sf, "bar_records")
     middle = recs.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
     src = str(tmp_path / "src")
-    from tickwright.schemas import RECORD
 
     def run():
         stream = spark.readStream.schema(RECORD).option("recursiveFileLookup", "true").parquet(src)
@@ -339,3 +336,43 @@ def test_bar_correction_stream_reports_each_corrected_bar_once(spark, sf, tmp_pa
     assert got.count() == got.select(*keys).distinct().count()
     assert got.select(*keys).subtract(expected.select(*keys)).count() == 0
     assert got.count() >= 0.9 * expected.count()
+
+
+def _one_file_a_batch(spark, schema, batches, folder):
+    """A stream that gets each list of rows in a micro-batch of its own."""
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{i}")
+        time.sleep(0.01)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1)
+    return reader.parquet(folder)
+
+
+def test_trailing_points_keep_large_seq_exact_and_few_versions(spark, tmp_path):
+    first = 2**53 + 1
+    message = '{{"symbol": "AAAA", "timestamp": {0}, "average": 1.5}}'
+    batches = [[(first + i, "average-stock-price", message.format(i))] for i in range(5)]
+    stream = _one_file_a_batch(spark, CHANNEL_MESSAGE, batches, str(tmp_path / "src"))
+    sink = tmp_path / "sink"
+    run_to_completion(feeds.stream_trailing_points(stream, str(sink), str(tmp_path / "ckpt"), n=3))
+    (row,) = feeds.read_trailing_series(spark, str(sink)).collect()
+    assert [p["seq"] for p in row["values"]] == [first + 2, first + 3, first + 4]
+    assert len(list(sink.glob("batch_id=*"))) == 2
+
+
+def test_bar_correction_stream_survives_a_bar_days_late(spark, tmp_path):
+    day, now = 86_400_000, 1_772_461_800_000
+
+    def record(offset, at, close):
+        value = json.dumps({"dateTime": at, "open": 1.0, "high": 2.0, "low": 1.0, "close": close, "volume": 5.0})
+        return ("AAAA", value, "trading", 0, offset, None)
+
+    batches = [
+        [record(0, now, 1.0)],
+        [record(1, now - 5 * day, 1.0), record(2, now - 5 * day, 1.5)],
+        [record(3, now - 5 * day, 1.7), record(4, now, 2.0)],
+    ]
+    stream = _one_file_a_batch(spark, RECORD, batches, str(tmp_path / "src"))
+    out = str(tmp_path / "out")
+    run_to_completion(feeds.bar_correction_stream(stream, out, str(tmp_path / "ckpt")))
+    got = {r["last_close"] for r in spark.read.schema(feeds.CORRECTION_OUTPUT).parquet(out).collect()}
+    assert 2.0 in got

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Process what has landed, then stop; a live deployment passes processingTime.
@@ -14,6 +14,17 @@ def start(writer: DataStreamWriter, path: str | None, trigger: dict) -> Streamin
     return writer.start(path) if path else writer.start()
 
 
+def batch_path(path: str, batch_id: int) -> str:
+    """The folder of one micro-batch's rows."""
+    return f"{path.rstrip('/')}/batch_id={batch_id}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job has written itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def idempotent_batch_write(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch under ``path/batch_id=<id>``, replacing any earlier
     attempt of the same batch, so a batch replayed after a failure leaves one
@@ -21,7 +32,7 @@ def idempotent_batch_write(df: DataFrame, path: str, batch_id: int, partition_by
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    writer.parquet(batch_path(path, batch_id))
 
 
 def run_to_completion(query: StreamingQuery) -> None:

@@ -19,11 +19,11 @@ from pyspark.sql.types import LongType
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.bars import decode_bars
-from ..operators.points import CHART_CHANNEL, point_decode
+from ..operators.points import CHART_CHANNEL, point_decode, trailing_points
 from ..operators.ticks import TICK_ID, decode_ticks
 from ..operators.watchlist import subscription_filter
 from ..schemas import TICK, WATCH_COMMAND, with_field
-from .common import DEFAULT_TRIGGER, idempotent_batch_write, start
+from .common import DEFAULT_TRIGGER, batch_path, idempotent_batch_write, remove_folder, start
 
 WATERMARK = "2 minutes"
 
@@ -100,39 +100,7 @@ def watched_average_feed(
 
 # -- trailing points ---------------------------------------------------------
 
-TRAIL_OUTPUT = "symbol string, seq long, x double, y double, version long"
-TRAIL_STATE = "points string, version long"
-
-
-def _trail(n: int):
-    """The state function, self-contained so executors need only pandas."""
-
-    def _points_frame(rows: list) -> pd.DataFrame:
-        frame = pd.DataFrame(rows, columns=["seq", "x", "y"])
-        return frame.astype({"seq": "int64", "x": "float64", "y": "float64"})
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held, version = state.get if state.exists else ("[]", 0)
-        kept = _points_frame(json.loads(held))
-        # Batches arrive in Arrow chunks; only the newest n points survive each
-        # step, so memory stays bounded whatever the micro-batch holds.
-        for pdf in batches:
-            both = pd.concat([kept, _points_frame(pdf[["seq", "x", "y"]].values.tolist())], ignore_index=True)
-            kept = both.nlargest(n, "seq")
-        kept = kept.sort_values("seq")
-        version += 1
-        state.update((json.dumps(kept[["seq", "x", "y"]].values.tolist()), version))
-        yield pd.DataFrame(
-            {
-                "symbol": key[0],
-                "seq": kept["seq"].astype("int64"),
-                "x": kept["x"].astype("float64"),
-                "y": kept["y"].astype("float64"),
-                "version": version,
-            }
-        )
-
-    return update
+TRAIL_COLUMNS = "symbol string, seq long, x double, y double"
 
 
 def stream_trailing_points(
@@ -143,30 +111,32 @@ def stream_trailing_points(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep each symbol's last ``n`` points by seq current as messages arrive.
-    State holds at most ``n`` points per symbol and is restored from the
-    checkpoint; each micro-batch writes the updated series, tagged with their
-    version, and readers take the newest version per symbol."""
-    points = point_decode(messages)
-    trailed = points.groupBy("symbol").applyInPandasWithState(
-        _trail(n), TRAIL_OUTPUT, TRAIL_STATE, "update", GroupStateTimeout.NoTimeout
-    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        idempotent_batch_write(batch, sink, batch_id)
+    Each micro-batch cuts the last version's series and its own points to ``n`` a
+    symbol and writes them as a new version, so a replayed batch starts from the
+    same version again. Older versions of this run are removed, all but the last
+    one, which readers may still be reading."""
+    written: list[int] = []
 
-    writer = trailed.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        points = point_decode(batch).select("symbol", "seq", "x", "y")
+        if batch_id:
+            points = points.union(spark.read.schema(TRAIL_COLUMNS).parquet(batch_path(sink, batch_id - 1)))
+        idempotent_batch_write(trailing_points(points, n).drop("position"), sink, batch_id)
+        written.append(batch_id)
+        if len(written) > 2:
+            remove_folder(spark, batch_path(sink, written.pop(0)))
+
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return start(writer, None, trigger or DEFAULT_TRIGGER)
 
 
 def read_trailing_series(spark: SparkSession, sink: str) -> DataFrame:
-    """The current series per symbol from the trailing points sink."""
-    rows = spark.read.schema(TRAIL_OUTPUT + ", batch_id long").parquet(sink)
-    newest = rows.groupBy("symbol").agg(F.max(F.struct("batch_id", "version")).alias("v"))
-    current = rows.join(
-        newest.select("symbol", F.col("v.batch_id").alias("batch_id"), F.col("v.version").alias("version")),
-        ["symbol", "batch_id", "version"],
-    )
-    return current.groupBy("symbol").agg(
+    """The current series per symbol: the newest version in the trailing points sink."""
+    rows = spark.read.schema(TRAIL_COLUMNS + ", batch_id long").parquet(sink)
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    return rows.where(F.col("batch_id") == F.lit(newest)).groupBy("symbol").agg(
         F.array_sort(F.collect_list(F.struct("seq", "x", "y"))).alias("values")
     )
 
@@ -211,8 +181,9 @@ def _corrections():
                 }
             )
         state.update((json.dumps([[list(k), *v] for k, v in versions.items()]), reported))
-        # Forget the bar once the watermark passes its minute.
-        state.setTimeoutTimestamp(int(pd.Timestamp(key[1]).timestamp() * 1000) + 60_000)
+        # Forget the bar once the watermark passes its minute; for a late bar that is now.
+        minute_end = int(pd.Timestamp(key[1]).timestamp() * 1000) + 60_000
+        state.setTimeoutTimestamp(max(minute_end, state.getCurrentWatermarkMs() + 1))
 
     return update
 
