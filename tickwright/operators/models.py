@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialized
 from .analytics import windowed_average
 
 DIRECTION_LAGS = 3
@@ -34,6 +35,7 @@ def direction_features(averages: DataFrame, lags: int = DIRECTION_LAGS) -> DataF
         F.col("average").alias("a0"),
         *[F.lag("average", k).over(by_time).alias(f"a{k}") for k in range(1, lags + 1)],
         F.lead("average", 1).over(by_time).alias("next_average"),
+        F.lead("timestamp", 1).over(by_time).alias("next_timestamp"),
         (F.col("timestamp") - F.lag("timestamp", 1).over(by_time)).cast("double").alias("gap_seconds"),
     )
     complete = F.col("next_average").isNotNull() & (F.col("a0") > 0)
@@ -47,6 +49,7 @@ def direction_features(averages: DataFrame, lags: int = DIRECTION_LAGS) -> DataF
         *feats,
         F.log1p("gap_seconds").alias("log_gap"),
         (F.col("next_average") > F.col("a0")).cast("double").alias("label"),
+        "next_timestamp",
     )
 
 
@@ -60,31 +63,29 @@ def price_direction_model(
     informs the model). Returns the held-out windows with their features, the
     true label, the predicted probability of a rise and the prediction."""
     averages = windowed_average(ticks, window=window)
-    data = direction_features(averages).cache()
+    data = materialized(direction_features(averages), "direction-features")
     names = [f"r{k}" for k in range(1, DIRECTION_LAGS + 1)] + ["log_gap"]
-    try:
-        bounds = data.agg(F.min("timestamp"), F.max("timestamp")).first()
-        if bounds[0] is None:
-            return data.select(
-                "symbol", "timestamp", "average", *names, "label",
-                F.lit(None).cast("double").alias("probability"), F.lit(None).cast("double").alias("prediction"),
-            )
-        cut = bounds[1] - (bounds[1] - bounds[0]) * holdout_fraction
-        assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="skip")
-        train = assembler.transform(data.where(F.col("timestamp") < cut))
-        test = assembler.transform(data.where(F.col("timestamp") >= cut))
-        model = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label").fit(train)
-        return model.transform(test).select(
-            "symbol",
-            "timestamp",
-            "average",
-            *names,
-            "label",
-            vector_to_array("probability")[1].alias("probability"),
-            "prediction",
+    first, last = data.agg(F.min("timestamp"), F.max("timestamp")).first()
+    if first is None:
+        return data.select(
+            "symbol", "timestamp", "average", *names, "label",
+            F.lit(None).cast("double").alias("probability"), F.lit(None).cast("double").alias("prediction"),
         )
-    finally:
-        data.unpersist()
+    cut = last - (last - first) * holdout_fraction
+    assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="skip")
+    # A window's label comes from the next one, which must lie before the cut too.
+    train = assembler.transform(data.where(F.col("next_timestamp") < cut))
+    test = assembler.transform(data.where(F.col("timestamp") >= cut))
+    model = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label").fit(train)
+    return model.transform(test).select(
+        "symbol",
+        "timestamp",
+        "average",
+        *names,
+        "label",
+        vector_to_array("probability")[1].alias("probability"),
+        "prediction",
+    )
 
 
 def direction_accuracy(scored: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.bar_parse(read_table(spark, data_dir, "bar_records"))
 
 
+def _latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last send of each bar. Repeated records can't change it and stay in."""
+    return bars.bar_latest(bars.decode_bars(read_table(spark, data_dir, "bar_records")))
+
+
 def _commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "watch_commands")
 
@@ -84,8 +89,8 @@ def top_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_symbols_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct symbols per UTC date."""
-    return analytics.approx_symbols_per_day(_ticks(spark, data_dir))
+    """Estimated distinct symbols per UTC date; repeated records don't change it."""
+    return analytics.approx_symbols_per_day(ticks.decode_ticks(read_table(spark, data_dir, "tick_records")))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,12 +168,12 @@ def bar_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per symbol and minute, the send with the greatest offset winning."""
-    return bars.bar_latest(_bars(spark, data_dir))
+    return _latest_bars(spark, data_dir)
 
 
 def bar_close_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean latest close per symbol per five-minute window."""
-    return analytics.bar_close_average(bars.bar_latest(_bars(spark, data_dir)))
+    return analytics.bar_close_average(_latest_bars(spark, data_dir))
 
 
 def bar_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,14 +188,14 @@ def reject_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars a history load would insert or change, without writing."""
-    latest = bars.bar_latest(_bars(spark, data_dir))
+    latest = _latest_bars(spark, data_dir)
     return history.bar_upsert_preview(latest, read_table(spark, data_dir, "bar_history"))
 
 
 def bar_source_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor response bars against the latest feed bars, key by key."""
     vendor_bars = vendor.intraday_flatten(read_table(spark, data_dir, "intraday_responses"))
-    latest = bars.bar_latest(_bars(spark, data_dir))
+    latest = _latest_bars(spark, data_dir)
     return history.bar_source_reconcile(vendor_bars, latest)
 
 
