@@ -53,18 +53,20 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 
 def with_fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fp): the signed 64-bit SimHash of each row's ``text``."""
+    """(doc_id, text_key, fp): a hash of each row's ``text`` and its signed 64-bit
+    SimHash."""
     kind = dict(documents.dtypes)["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             prints = [fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()]
             yield pa.record_batch(
-                [batch.column(0), pa.array(np.array(prints, dtype=np.uint64).view(np.int64))],
-                names=["doc_id", "fp"],
+                [batch.column(0), batch.column(2), pa.array(np.array(prints, dtype=np.uint64).view(np.int64))],
+                names=["doc_id", "text_key", "fp"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fp long")
+    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    return keyed.mapInArrow(run, f"doc_id {kind}, text_key long, fp long")
 
 
 @lru_cache
@@ -110,7 +112,8 @@ def _meetings(prints: np.ndarray, prefix: int, lead: int, radius: int) -> tuple[
 def near_duplicates(
     documents: DataFrame, shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
-    """(doc_id, fp, component_id) for every row of ``documents`` (doc_id, text).
+    """(doc_id, text_key, fp, component_id) for every row of ``documents`` (doc_id,
+    text), text_key being Spark's xxhash64 of the text.
 
     Documents whose fingerprints differ in at most ``max_bits`` (even) bits are
     linked; component_id is the smallest doc_id reachable over links, the
@@ -157,14 +160,15 @@ def near_duplicates(
     )
     least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
     classes = grouped.join(least, "component").select("fp", "component_id")
-    return prints.join(classes, "fp").select("doc_id", "fp", "component_id")
+    return prints.join(classes, "fp").select("doc_id", "text_key", "fp", "component_id")
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``documents`` without the rows that are near-duplicates of a smaller
-    doc_id. Rows that share the smallest doc_id are one document and stay."""
+    doc_id. Rows that share the smallest doc_id are one document and stay. Each row
+    is judged by its own text, so others with its doc_id, or also without one, don't
+    go with it."""
     found = near_duplicates(documents, shingle_words, max_bits)
     extra = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    nulls = extra.where("doc_id is null").limit(1).count() > 0
-    kept = documents.join(extra.select("doc_id").distinct(), "doc_id", "left_anti")
-    return kept.where("doc_id is not null") if nulls else kept
+    extra = extra.select(F.col("doc_id").alias("extra_id"), F.col("text_key").alias("extra_key")).distinct()
+    return documents.join(extra, F.expr("doc_id <=> extra_id and xxhash64(text) = extra_key"), "left_anti")
