@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.edits import best_match
-from tickwright.llm.text import in_slices
+from tickwright.llm.text import in_slices, words
 
 #: Characters of item text held by a task at a time.
 BLOCK_CHARS = 4_000_000
@@ -75,8 +75,8 @@ def contaminated(
 
     Texts are compared in lower case with single spaces, and start and end count
     characters of that form. Items of fewer than ``min_words`` words are in any
-    text and are left out, null and empty ones with them; null and empty
-    documents hold no item. Repeated rows and items each give their rows. Items
+    text and are left out, null and empty ones with them; each sign of a script
+    written without spaces is a word. Null and empty documents hold no item. Repeated rows and items each give their rows. Items
     are taken in blocks of about BLOCK_CHARS characters, one pass over the
     documents for each.
     """
@@ -88,12 +88,14 @@ def contaminated(
     def over_block(block: int) -> DataFrame:
         rows = (
             benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-            .where(F.size(F.split(F.trim("text"), r"\s+")) >= min_words)
+            .where("text is not null")
             .select("item_id", "text")
             .toArrow()
             .combine_chunks()
         )
-        items, ids = [normal(t) for t in rows.column(1).to_pylist()], rows.column(0)
+        items = [normal(t) for t in rows.column(1).to_pylist()]
+        long = [i for i, item in enumerate(items) if len(words(item)) >= max(1, min_words)]
+        items, ids = [items[i] for i in long], rows.column(0).take(pa.array(long, pa.int64()))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             search = ItemSearch(items, error_rate)
