@@ -65,7 +65,8 @@ def maximal_transcripts(turns: DataFrame) -> DataFrame:
     Of equal conversations, the smallest conv_id stays. Turns follow their number,
     then role and text; exact repeats count once and a null number comes first. A
     null role is a user, a null text is empty. A conversation comes in one row for
-    each PART_TURNS turn numbers it has, ``part`` being in their order.
+    each PART_TURNS turn numbers it has, ``part`` being in their order. Turns without
+    conv_id belong to no known conversation and are left out.
     """
     known = prefix_hashes(turns)
     name = ["place", "hash_a", "hash_b"]
