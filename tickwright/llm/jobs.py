@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm import (
+    alignment,
     chat,
     decontamination,
     language_model,
@@ -138,3 +139,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page: page_id, url, text, n_chars."""
     found = pages.extracted(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how common the
+    pairs of tokens that end together are: doc_id, n_a, n_b, n_groups, n_links, n_best,
+    count_sum, groups_sha256."""
+    return alignment.token_links(
+        _table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
