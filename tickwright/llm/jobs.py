@@ -20,6 +20,7 @@ from tickwright.llm import (
     lines,
     packing,
     pages,
+    personal_data,
     sharding,
     simhash,
     syncmers,
@@ -148,3 +149,9 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return alignment.token_links(
         _table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     )
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Email and IP addresses, card and phone numbers of every document: doc_id, n_email,
+    n_ip, n_card, n_phone, base_sha256, spans."""
+    return personal_data.personal_data(_table(spark, folder, "documents"))
