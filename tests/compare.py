@@ -25,13 +25,24 @@ def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
     return cols, rows
 
 
+class Close(float):
+    """A number that equals others within a billionth of its size."""
+
+    def __eq__(self, other):
+        return isinstance(other, (int, float)) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-12)
+
+    def __ne__(self, other):
+        return not self == other
+
+    def __hash__(self):
+        return 0
+
+
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.9g}")
+        return None if math.isnan(v) else Close(v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -49,8 +60,24 @@ def _norm(v):
     return v
 
 
+def _order(row):
+    """Sorts by all that is exact first, so that a difference within the tolerance never
+    sets two rows apart."""
+    numbers = []
+
+    def exact(v):
+        if isinstance(v, tuple):
+            return tuple(map(exact, v))
+        if isinstance(v, Close):
+            numbers.append(float(v))
+            return "number"
+        return v
+
+    return repr(exact(row)), numbers
+
+
 def normalize(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_order)
 
 
 def spark_rows(df, columns: list[str]) -> list[tuple]:

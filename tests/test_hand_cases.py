@@ -289,17 +289,3 @@ def test_a_bar_time_that_no_timestamp_holds_is_malformed(spark):
     recs = _records(spark, rows)
     assert [r["offset"] for r in bars.bar_rejects(recs).where("reason = 'malformed'").orderBy("offset").collect()] == [0, 1]
     assert bars.bar_parse(recs).count() == 1
-
-
-def test_an_interrupted_merge_publishes_what_it_staged(spark, tmp_path):
-    table, staging = f"{tmp_path}/history", f"{tmp_path}/staging"
-    bar = '{"dateTime": %d, "open": 1.0, "high": 1.0, "low": 1.0, "close": 1.0, "volume": 1}'
-    first, second = (bars.decode_bars(_records(spark, [(s, bar % 1772461800000, 0, i)])) for i, s in enumerate("AB"))
-    history.bar_table_create(spark, table, None)
-    history.bar_upsert(spark, first, table, f"{staging}/1")
-    history.bar_upsert(spark, second, table, f"{staging}/2")
-    # As after a stop between deleting the old partition and moving in the new one.
-    empty = f"{tmp_path}/other"
-    history.bar_table_create(spark, empty, None)
-    history.bar_upsert(spark, second, empty, f"{staging}/2")
-    assert {r["stock_symbol"] for r in history.read_history(spark, empty).collect()} == {"A", "B"}

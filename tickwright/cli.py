@@ -12,11 +12,13 @@ exits. Example:
 from __future__ import annotations
 
 import argparse
+import importlib
 
+from .files import make_folder
 from .schemas import CHANNEL_MESSAGE, INTRADAY_RESPONSE, QUOTE_RESPONSE, RECORD, WATCH_COMMAND
 from .session import build_session
 from .sources.landed import topic_scan
-from .streaming import feeds, loads, relays
+from .streaming import feeds, loads, relays, routes
 
 SOURCE_SCHEMAS = {
     "live-average-feed": RECORD,
@@ -33,6 +35,11 @@ SOURCE_SCHEMAS = {
     "quote-tick-publish": QUOTE_RESPONSE,
     "watchlist-service": WATCH_COMMAND,
     "bar-corrections": RECORD,
+    "bar-route": INTRADAY_RESPONSE,
+    "quote-route": QUOTE_RESPONSE,
+    "market-feed": RECORD,
+    "average-levels": RECORD,
+    "chart-series": CHANNEL_MESSAGE,
 }
 
 
@@ -41,13 +48,18 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("job", choices=sorted(SOURCE_SCHEMAS))
     p.add_argument("--source", help="folder of landed Parquet files to stream")
     p.add_argument("--kafka-bootstrap", help="read records from Kafka at these servers instead of a folder")
-    p.add_argument("--topics", help="comma-separated topics to subscribe to, with --kafka-bootstrap")
+    p.add_argument("--topics", help="comma-separated topics to subscribe to (market-feed, or with --kafka-bootstrap)")
     p.add_argument("--min-partitions", type=int, help="split Kafka offset ranges over at least this many tasks")
     p.add_argument("--sink", required=True, help="output table, topic folder or channel folder")
     p.add_argument("--checkpoint", required=True, help="checkpoint folder on a shared file system")
     p.add_argument("--quarantine", help="folder for rejected records (loads)")
-    p.add_argument("--channel-sink", help="channel folder of bar-topic-fanout")
-    p.add_argument("--commands", help="command log folder of watched-average-feed")
+    p.add_argument("--channel-sink", help="channel folder of bar-topic-fanout and quote-route")
+    p.add_argument("--channel", default="average-stock-price", help="channel that messages are published to")
+    p.add_argument("--publisher", help="package.module:function that makes a publisher of channel messages")
+    p.add_argument("--topic-folder", help="folder of the topic that a route publishes to")
+    p.add_argument("--topic", help="name of the topic to publish to, if not the usual one")
+    p.add_argument("--publish-bootstrap", help="publish to Kafka at these servers instead of a folder")
+    p.add_argument("--commands", help="command log folder of watched-average-feed, quote-route and chart-series")
     p.add_argument("--work", help="folder of the subscribed ticks of watched-average-feed")
     p.add_argument("--log", help="command log folder kept by watchlist-service")
     p.add_argument("--seed", help="existing history rows to start a new history table from")
@@ -57,10 +69,12 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
-def _make_dirs(spark, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+def _publisher(name: str | None):
+    """The publisher factory that ``package.module:function`` names."""
+    if not name:
+        return None
+    module, _, function = name.partition(":")
+    return getattr(importlib.import_module(module), function)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -88,7 +102,7 @@ def main(argv: list[str] | None = None) -> None:
         )
         if args.once:
             stage.awaitTermination()
-        _make_dirs(spark, args.work)
+        make_folder(spark, args.work)
         points = feeds.watched_average_feed(spark, args.work, args.sink, f"{args.checkpoint}/points", trigger=trigger)
         queries = [stage, points]
     elif job == "bar-corrections":
@@ -106,7 +120,11 @@ def main(argv: list[str] | None = None) -> None:
             )
         )
     elif job == "channel-relay":
-        queries = [loads.channel_relay_stream(source, args.sink, args.checkpoint, trigger=trigger)]
+        queries = [
+            loads.channel_relay_stream(
+                source, args.sink, args.checkpoint, args.channel, trigger, _publisher(args.publisher)
+            )
+        ]
     elif job == "record-dedup":
         queries = [loads.record_dedup_stream(source, args.sink, args.checkpoint, trigger)]
     elif job == "tick-landing":
@@ -116,9 +134,37 @@ def main(argv: list[str] | None = None) -> None:
     elif job == "console-preview":
         queries = [relays.record_console_preview(source, args.sink, args.checkpoint, trigger=trigger)]
     elif job == "intraday-bar-publish":
-        queries = [relays.intraday_bar_publish(source, args.sink, args.checkpoint, trigger)]
+        queries = [
+            relays.intraday_bar_publish(source, args.sink, args.checkpoint, trigger, args.publish_bootstrap, args.topic)
+        ]
     elif job == "quote-tick-publish":
-        queries = [relays.quote_tick_publish(source, args.sink, args.checkpoint, trigger)]
+        queries = [
+            relays.quote_tick_publish(source, args.sink, args.checkpoint, trigger, args.publish_bootstrap, args.topic)
+        ]
+    elif job == "bar-route":
+        queries = list(
+            routes.bar_route(
+                spark, source, args.topic_folder, args.sink, args.quarantine, args.checkpoint, seed, trigger
+            )
+        )
+    elif job == "quote-route":
+        names = {"topic": args.topic} if args.topic else {}
+        queries = list(
+            routes.quote_route(
+                spark, source, args.commands, args.topic_folder, args.channel_sink, args.sink, args.checkpoint,
+                channel=args.channel, trigger=trigger, publisher=_publisher(args.publisher), **names,
+            )
+        )
+    elif job == "market-feed":
+        names = {"topics": args.topics} if args.topics else {}
+        queries = [
+            routes.market_feed_load(spark, source, args.sink, args.checkpoint, seed=seed, trigger=trigger, **names)
+        ]
+    elif job == "average-levels":
+        queries = [routes.average_levels_load(spark, source, args.sink, args.checkpoint, trigger=trigger)]
+    elif job == "chart-series":
+        commands = spark.readStream.schema(WATCH_COMMAND).parquet(args.commands)
+        queries = [routes.chart_series_stream(source, commands, args.sink, args.checkpoint, trigger=trigger)]
     else:
         queries = [relays.watchlist_service(spark, source, args.log, args.sink, args.checkpoint, trigger)]
     for q in queries:

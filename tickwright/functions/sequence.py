@@ -94,3 +94,19 @@ def running_max_before(
         *df.columns,
         F.greatest(F.col("_in_max"), F.col("_carry")).alias(out),
     )
+
+
+def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: how many rows of the same ``keys`` come before in ``order``, whose
+    columns tell rows apart. The first one must not be null; rows that share it are
+    sorted together, and their number must be small enough for one task."""
+    chunk = [*keys, order[0]]
+    within = F.row_number().over(Window.partitionBy(*chunk).orderBy(*order[1:])) - 1
+    before = F.sum("_rows").over(
+        Window.partitionBy(*keys).orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    sizes = df.groupBy(*chunk).agg(F.count(F.lit(1)).alias("_rows"))
+    starts = sizes.select(*chunk, F.coalesce(before, F.lit(0)).alias("_before"))
+    return df.withColumn("_within", within).join(starts, chunk).select(
+        *df.columns, (F.col("_before") + F.col("_within")).alias(out)
+    )

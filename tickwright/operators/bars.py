@@ -146,9 +146,9 @@ def bar_feed_encode(history: DataFrame) -> DataFrame:
 def reject_rate_daily(records: DataFrame) -> DataFrame:
     """Per UTC date of the record timestamp: distinct records, accepted, and one
     count per reject reason. The reason is computed map-side; the repeat removal
-    shuffles only (partition, offset, date, reason)."""
+    shuffles only the record identity, date and reason."""
     classified = classify_bars(records).select(
-        "partition", "offset", utc_date(F.col("timestamp")).alias("record_date"), "reason"
+        *RECORD_ID, utc_date(F.col("timestamp")).alias("record_date"), "reason"
     )
     distinct = distinct_records(classified)
     counts = [F.count(F.lit(1)).alias("records"), F.count_if(F.col("reason").isNull()).alias("accepted")]

@@ -40,6 +40,11 @@ def point_decode(messages: DataFrame, channel: str = CHART_CHANNEL) -> DataFrame
     return decoded.where(_is_point())
 
 
+def channel_messages(records: DataFrame) -> DataFrame:
+    """Records of a channel folder as channel messages: the offset is the seq."""
+    return records.select(F.col("offset").alias("seq"), F.col("topic").alias("channel"), F.col("value").alias("message"))
+
+
 def envelope_point_decode(messages: DataFrame) -> DataFrame:
     """Points relayed inside their topic envelope: the envelope's ``value`` string
     is decoded as a point message."""
@@ -73,6 +78,17 @@ def trailing_points(points: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
+def points_to_keep(points: DataFrame, n: int = 100) -> DataFrame:
+    """The points that a chart series can still need, whenever its symbol was or will be
+    added: the ``n`` newest of each symbol, and older ones with a greater x than some of
+    those. Any other point comes after ``n`` newer ones in every series that it could be in."""
+    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("seq").desc()))
+    newest = points.withColumn("_rank", rank).where(F.col("_rank") <= n)
+    bounds = newest.groupBy("symbol").agg(F.min("x").alias("_x"), F.min("seq").alias("_seq"), F.count("*").alias("_n"))
+    needed = (F.col("_n") < n) | (F.col("seq") >= F.col("_seq")) | (F.col("x") > F.col("_x"))
+    return points.join(bounds, "symbol").where(needed).select(*POINT_COLUMNS)
+
+
 def _series_values(points: DataFrame, n: int, order: str) -> DataFrame:
     """Per symbol, an array of its ``n`` points greatest in ``order``, ascending,
     each with its clock label. At most ``n`` rows per symbol reach the group."""

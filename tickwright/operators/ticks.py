@@ -18,7 +18,7 @@ from ..functions import json as J
 from ..functions.time import format_utc_minute, parse_utc_tick_time, utc_date
 from .records import distinct_records
 
-TICK_ID = ["partition", "offset", "position"]
+TICK_ID = ["topic", "partition", "offset", "position"]
 TICK_COLUMNS = ["symbol", "price", "trade_time", "partition", "offset", "position"]
 
 # Microseconds of 1971-01-01 UTC: earlier record timestamps were sent in seconds.
@@ -97,8 +97,9 @@ def tick_parse(records: DataFrame) -> DataFrame:
     Elements are decoded map-side. Copies of a record are identical and decode
     to identical rows, so the repetition is removed with ``distinct`` over the
     decoded columns: a hash aggregation (no sort) keyed by the near-unique tick
-    identity, whose one shuffle spreads evenly and carries only narrow rows."""
-    return decode_ticks(records).distinct()
+    identity, whose one shuffle spreads evenly and carries only narrow rows. The topic
+    belongs to that identity and is dropped afterwards."""
+    return decode_ticks(records, ["topic"]).distinct().select(*TICK_COLUMNS)
 
 
 def tick_delays(records: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def tick_delays(records: DataFrame) -> DataFrame:
     stamped = F.unix_micros("timestamp")
     arrival = F.when(stamped < SECOND_STAMPS_END, stamped * 1000).otherwise(stamped)
     without_seconds = {"whole_minutes": lambda e: F.length(J.string_field(e, "LastTradeDateTime")) == len("2026-03-02T14:30Z")}
-    ticks = decode_ticks(records.where("timestamp is not null"), ["timestamp"], without_seconds).distinct()
+    ticks = decode_ticks(records.where("timestamp is not null"), ["topic", "timestamp"], without_seconds).distinct()
     return ticks.select(
         utc_date(F.timestamp_micros(arrival)).alias("arrival_date"),
         "whole_minutes",
@@ -120,11 +121,9 @@ def tick_delays(records: DataFrame) -> DataFrame:
     )
 
 
-def tick_rejects(records: DataFrame) -> DataFrame:
-    """Records that give no tick, with the first reason that applies.
-
-    The reason depends only on the record, so it is computed map-side and only
-    the rejected records are shuffled to remove repeats."""
+def classify_ticks(records: DataFrame) -> DataFrame:
+    """Every record with the number of ticks it gives (``loaded``) and the first reason
+    why it gives none; repeated records are not removed."""
     v = J.parse(F.col("value"))
     arr = J.as_array(v)
     reason = (
@@ -134,7 +133,16 @@ def tick_rejects(records: DataFrame) -> DataFrame:
         .when(F.size(arr) == 0, "empty_array")
         .when(~F.exists(arr, is_valid_tick), "no_valid_element")
     )
-    rejected = distinct_records(records.withColumn("reason", reason).where(F.col("reason").isNotNull()))
+    found = F.coalesce(F.size(F.filter(arr, is_valid_tick)), F.lit(0)).cast("long")
+    return records.withColumn("loaded", F.greatest(found, F.lit(0))).withColumn("reason", reason)
+
+
+def tick_rejects(records: DataFrame) -> DataFrame:
+    """Records that give no tick, with the first reason that applies.
+
+    The reason depends only on the record, so it is computed map-side and only
+    the rejected records are shuffled to remove repeats."""
+    rejected = distinct_records(classify_ticks(records).where(F.col("reason").isNotNull()))
     return rejected.select("partition", "offset", "value", "reason")
 
 

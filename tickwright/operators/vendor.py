@@ -7,6 +7,8 @@ flattened map-side with ``posexplode``, so a response never leaves its task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ NOTE_ENTRY = "Note"
 BAR_TOPIC = "trading"
 TICK_TOPIC = "stock-analyzer"
 
+# The order in which rows of vendor responses are published.
+RESPONSE_ORDER = ["fetched_at", "response_id", "position"]
+
 
 def _symbol_entry() -> Column:
     return F.try_element_at(F.col("metaData"), F.lit(SYMBOL_ENTRY))
@@ -64,9 +69,10 @@ def intraday_failed_responses(responses: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def intraday_bar_publish(responses: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
+def intraday_bar_publish(responses: DataFrame, zone: str = EXCHANGE_ZONE, keep: Sequence[str] = ()) -> DataFrame:
     """Each vendor bar as a record of the bar topic: key = symbol, value = the
-    bar with dateTime in epoch milliseconds; null fields are left out."""
+    bar with dateTime in epoch milliseconds; null fields are left out. ``keep`` names
+    columns of the flattened bars to carry along."""
     bars = intraday_flatten(responses, zone)
     value = F.to_json(
         F.struct(
@@ -78,7 +84,7 @@ def intraday_bar_publish(responses: DataFrame, zone: str = EXCHANGE_ZONE) -> Dat
             "volume",
         )
     )
-    return bars.select(F.lit(BAR_TOPIC).alias("topic"), F.col("symbol").alias("key"), value.alias("value"))
+    return bars.select(F.lit(BAR_TOPIC).alias("topic"), F.col("symbol").alias("key"), value.alias("value"), *keep)
 
 
 def _quote_elements(responses: DataFrame) -> DataFrame:
@@ -141,17 +147,18 @@ def priced_quotes(quotes: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
     return quotes.select(
         "response_id",
         "position",
+        "fetched_at",
         "symbol",
         "price",
         parse_local_time(F.col("localDateTime"), zone).alias("trade_time"),
     ).where(F.col("price").isNotNull() & F.col("trade_time").isNotNull())
 
 
-def quote_tick_publish(responses: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
+def quote_tick_publish(responses: DataFrame, zone: str = EXCHANGE_ZONE, keep: Sequence[str] = ()) -> DataFrame:
     """Each priced quote as an unkeyed record of the tick topic, time cut to the
-    minute."""
+    minute. ``keep`` names columns of the quotes to carry along."""
     ticks = priced_quotes(quote_flatten(responses), zone)
     value = tick_value(F.col("symbol"), F.col("price"), minute_floor(F.col("trade_time")))
     return ticks.select(
-        F.lit(TICK_TOPIC).alias("topic"), F.lit(None).cast("string").alias("key"), value.alias("value")
+        F.lit(TICK_TOPIC).alias("topic"), F.lit(None).cast("string").alias("key"), value.alias("value"), *keep
     )

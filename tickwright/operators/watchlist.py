@@ -43,6 +43,17 @@ def watchlist_state(commands: DataFrame) -> DataFrame:
     return current.groupBy("symbol").agg(F.min_by("command_time", "seq").alias("since"))
 
 
+def live_commands(commands: DataFrame) -> DataFrame:
+    """The commands that decide the watchlist whatever comes after them: of each symbol
+    its last remove and all adds since. ``watchlist_state`` is the same for them, also
+    together with later or delayed commands."""
+    valid = valid_commands(commands)
+    removed = F.max(F.when(F.col("op") == "remove", F.col("seq"))).alias("removed")
+    last = valid.groupBy("symbol").agg(removed)
+    kept = valid.join(last, "symbol").where(F.col("removed").isNull() | (F.col("seq") >= F.col("removed")))
+    return kept.select(*valid.columns)
+
+
 def subscription_intervals(commands: DataFrame) -> DataFrame:
     """One row per watch: start and start_seq of the add that began it, end and
     end_seq of the remove that ended it (null while still watched).

@@ -2,7 +2,7 @@
 
 The accepted bars are decoded once and staged partitioned by trade date; then
 each date is merged on its own, in ascending order, and recorded in a progress
-folder once its partition is rewritten. A stopped backfill resumes at the
+folder afterwards. A stopped backfill resumes at the
 first date without a progress marker, and running a date again changes
 nothing because the merge keeps the greatest seq per key.
 """
@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import files
 from ..functions.time import utc_date
 from ..operators import bars, history, records
-from ..operators.history import _table_exists
 
 
 def _done_dates(spark: SparkSession, progress_path: str) -> set:
-    if not _table_exists(spark, progress_path):
+    if not files.exists(spark, progress_path):
         return set()
     return {r[0] for r in spark.read.parquet(progress_path).select("trade_date").collect()}
 
@@ -32,14 +32,15 @@ def history_daily_backfill(
     seed: DataFrame | None = None,
 ) -> str:
     """Merge the accepted bars of ``bar_records`` into the history table at
-    ``table_path`` date by date; rejects go to ``quarantine_path``. Staged bars,
-    progress markers and merge staging live under ``work_path``; rerunning with
-    the same ``work_path`` resumes. Returns the table path."""
+    ``table_path`` date by date; rejects go to ``quarantine_path``. Staged bars and
+    progress markers live under ``work_path``; rerunning with the same
+    ``work_path`` resumes. Returns the table path."""
     history.bar_table_create(spark, table_path, seed)
+    table = history.history_table(spark, table_path)
     work_path = work_path.rstrip("/")
     staged_path = f"{work_path}/staged"
     progress_path = f"{work_path}/progress"
-    if not _table_exists(spark, f"{staged_path}/_SUCCESS"):
+    if not files.exists(spark, f"{staged_path}/_SUCCESS"):
         distinct = records.distinct_records(bar_records)
         bars.bar_rejects(distinct).write.mode("overwrite").parquet(quarantine_path)
         accepted = bars.decode_bars(distinct).withColumn("trade_date", utc_date(F.col("trade_time")))
@@ -51,7 +52,7 @@ def history_daily_backfill(
         if date in done:
             continue
         day = staged.where(F.col("trade_date") == F.lit(date)).drop("trade_date")
-        history.bar_upsert(spark, day, table_path, f"{work_path}/merge/{date.isoformat()}", dates=[date])
+        history.bar_upsert(table, day, f"{work_path}#{date.isoformat()}")
         marker = spark.createDataFrame([(date,)], "trade_date date")
         marker.write.mode("append").parquet(progress_path)
     return table_path

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analytics, ticks, watchlist
+from ..operators import analytics, averages, ticks, watchlist
 from ..operators.history import read_history
 from ..schemas import BAR_HISTORY_COLUMNS, RECORD, WATCH_COMMAND
 from ..session import materialized, new_work_dir
-from ..sources.landed import read_table, stream_table, table_path
-from ..streaming import feeds, loads, relays
+from ..sources.landed import read_records, read_table, stream_table, table_path
+from ..streaming import feeds, loads, relays, routes
 from ..streaming.common import run_to_completion
 
 POINT_MESSAGE_COLUMNS = ["channel", "symbol", "timestamp", "average", "message"]
@@ -117,7 +117,7 @@ def record_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "record_dedup_stream")
     q = loads.record_dedup_stream(stream_table(spark, data_dir, "bar_records"), f"{work}/sink", f"{work}/checkpoint")
     run_to_completion(q)
-    return spark.read.schema(RECORD).parquet(f"{work}/sink")
+    return spark.read.parquet(f"{work}/sink").select(*RECORD.names)
 
 
 def tick_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def intraday_bar_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         stream_table(spark, data_dir, "intraday_responses"), f"{work}/trading", f"{work}/checkpoint"
     )
     run_to_completion(q)
-    return spark.read.parquet(f"{work}/trading").select("topic", "key", "value")
+    return read_records(spark, f"{work}/trading").select("topic", "key", "value")
 
 
 def quote_tick_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,70 @@ def quote_tick_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         stream_table(spark, data_dir, "quote_responses"), f"{work}/stock-analyzer", f"{work}/checkpoint"
     )
     run_to_completion(q)
-    return spark.read.parquet(f"{work}/stock-analyzer").select("topic", "key", "value")
+    return read_records(spark, f"{work}/stock-analyzer").select("topic", "key", "value")
+
+
+def bar_route_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after the bars of all vendor responses were published and loaded."""
+    work = new_work_dir(spark, "bar_route_end_to_end")
+    _, load = routes.bar_route(
+        spark,
+        stream_table(spark, data_dir, "intraday_responses"),
+        f"{work}/trading",
+        f"{work}/history",
+        f"{work}/quarantine",
+        f"{work}/checkpoint",
+        seed=read_table(spark, data_dir, "bar_history"),
+    )
+    run_to_completion(load)
+    return read_history(spark, f"{work}/history").select(*BAR_HISTORY_COLUMNS)
+
+
+def market_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each record of the tick and bar topics gave when one job loaded both."""
+    work = new_work_dir(spark, "market_feed_load")
+    both = stream_table(spark, data_dir, "tick_records").union(stream_table(spark, data_dir, "bar_records"))
+    seed = read_table(spark, data_dir, "bar_history")
+    run_to_completion(routes.market_feed_load(spark, both, f"{work}/sink", f"{work}/checkpoint", seed=seed))
+    return routes.read_loaded(spark, f"{work}/sink")
+
+
+def chart_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart's series after all channel messages and watch commands have arrived."""
+    work = new_work_dir(spark, "chart_series_stream")
+    q = routes.chart_series_stream(
+        stream_table(spark, data_dir, "channel_messages"),
+        stream_table(spark, data_dir, "watch_commands"),
+        f"{work}/series",
+        f"{work}/checkpoint",
+    )
+    run_to_completion(q)
+    return routes.read_chart_series(spark, f"{work}/series")
+
+
+def quote_route_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart's series from polled quotes: published, averaged by minute and sent to the
+    chart channel."""
+    work = new_work_dir(spark, "quote_route_end_to_end")
+    _, average = routes.quote_route(
+        spark,
+        stream_table(spark, data_dir, "quote_responses"),
+        table_path(data_dir, "watch_commands"),
+        f"{work}/stock-analyzer",
+        f"{work}/channel",
+        f"{work}/averages",
+        f"{work}/checkpoint",
+    )
+    run_to_completion(average)
+    return routes.quote_chart(spark, f"{work}/channel", read_table(spark, data_dir, "watch_commands"))
+
+
+def average_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average prices over 30 seconds, 5 minutes and a day, kept as ticks arrive."""
+    work = new_work_dir(spark, "average_price_levels")
+    records = stream_table(spark, data_dir, "tick_records")
+    run_to_completion(routes.average_levels_load(spark, records, f"{work}/parts", f"{work}/checkpoint"))
+    return averages.average_levels(averages.parts_table(spark, f"{work}/parts").read())
 
 
 def watchlist_service(spark: SparkSession, data_dir: str) -> DataFrame:

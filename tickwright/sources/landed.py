@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ..files import is_folder
 from ..schemas import RECORD, TABLE_SCHEMAS
 
 
@@ -49,14 +50,19 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_dir(spark, path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of a topic folder and the folders inside it."""
+    return spark.read.schema(RECORD).option("recursiveFileLookup", "true").parquet(path)
+
+
 def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed topic records from a folder of Parquet files, as a stream."""
-    reader = spark.readStream.schema(RECORD)
+    """Records of a topic folder and the folders inside it, as a stream."""
+    reader = spark.readStream.schema(RECORD).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -92,10 +98,3 @@ def topic_scan(
         "offset",
         "timestamp",
     )
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.isDirectory(hadoop_path)

@@ -1,18 +1,22 @@
 """Sinks: appending records to a topic and publishing messages to a channel.
 
 A topic is either a Kafka topic (needs the Spark Kafka connector) or a folder
-of Parquet files partitioned by topic name, which the file source can stream
-from. A channel is an external publish/subscribe service reached through a
+of Parquet files, which the file source can stream from. A channel is an external publish/subscribe service reached through a
 publisher made once per partition, so connections scale with tasks, not rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..files import newest_note, write_note
+from ..functions.sequence import number_in_order
+from ..schemas import RECORD
+
 # A publisher takes (channel, message) pairs; ``close`` ends its connection.
 PublisherFactory = Callable[[], "Publisher"]
 
@@ -27,29 +31,41 @@ class Publisher:
         pass
 
 
-def topic_publish(records: DataFrame, topic_root: str, topic: str | None = None) -> None:
-    """Append records (``key`` optional, ``value``) to a topic folder.
-
-    With ``topic`` the rows get that topic name; otherwise they keep their
-    ``topic`` column. Files land under ``topic_root/topic=<name>``."""
-    out = records
-    if topic is not None:
-        out = out.withColumn("topic", F.lit(topic))
-    if "key" not in out.columns:
-        out = out.withColumn("key", F.lit(None).cast("string"))
-    out.select("key", "value", "topic").write.mode("append").partitionBy("topic").parquet(topic_root)
-
-
-def kafka_publish(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Append records to a Kafka topic, keyed when a ``key`` column is present."""
-    cols = ["CAST(value AS STRING) AS value"]
-    if "key" in records.columns:
-        cols.insert(0, "CAST(key AS STRING) AS key")
+def topic_publish(
+    records: DataFrame, folder: str, batch: str, order: list[str], partitions: int = 12, first_offset: int = 0
+) -> None:
+    """Append a batch of records (topic, key, value, timestamp and the columns of
+    ``order``) to a topic folder, as full records that any consumer of landed topics
+    reads.
+
+    A record's partition follows from its key, or from its place in ``order`` if it has
+    none; its offset goes on where the last batch ended, in ``order``. So a batch that is
+    written again after a stop has the same partitions and offsets, and consumers tell
+    the copies by them. ``batch`` tells it from all others: one that was finished is not
+    written again. A folder has one topic and one writer at a time."""
+    spark = records.sparkSession
+    number, note = newest_note(spark, folder)
+    if note.get("batch") == batch:
+        return
+    ends = {int(p): end for p, end in note.get("ends", {}).items()}
+    keyed = F.when(F.col("key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("key"))
+    placed = records.withColumn("partition", F.pmod(keyed, F.lit(partitions)).cast("int"))
+    start = F.lit(first_offset).cast("long")
+    for partition, end in ends.items():
+        start = F.when(F.col("partition") == partition, F.lit(end).cast("long")).otherwise(start)
+    numbered = number_in_order(placed, ["partition"], order, "offset").withColumn("offset", F.col("offset") + start)
+    written = f"{folder}/{number + 1:012d}-{uuid.uuid4().hex}"
+    numbered.select(*RECORD.names).write.parquet(written)
+    last = spark.read.schema(RECORD).parquet(written).groupBy("partition").agg(F.max("offset")).collect()
+    write_note(spark, folder, number + 1, {"batch": batch, "ends": ends | {p: offset + 1 for p, offset in last}})
+
+
+def kafka_publish(records: DataFrame, bootstrap_servers: str) -> None:
+    """Append records (topic, key, value) to the Kafka topics that they name."""
     (
-        records.selectExpr(*cols)
+        records.select("topic", "key", "value")
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
         .save()
     )
 
@@ -68,18 +84,3 @@ def channel_publish(messages: DataFrame, factory: PublisherFactory) -> None:
             publisher.close()
 
     messages.select("channel", "message").foreachPartition(run)
-
-
-def channel_publish_stream(messages: DataFrame, factory: PublisherFactory, checkpoint: str, trigger: dict):
-    """The streaming form of ``channel_publish``: each micro-batch is published
-    through one publisher per partition; the checkpoint records progress."""
-
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        channel_publish(batch, factory)
-
-    return (
-        messages.writeStream.foreachBatch(publish_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )

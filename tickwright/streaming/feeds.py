@@ -23,7 +23,7 @@ from ..operators.points import CHART_CHANNEL, point_decode, trailing_points
 from ..operators.ticks import TICK_ID, decode_ticks
 from ..operators.watchlist import subscription_filter
 from ..schemas import TICK, WATCH_COMMAND, with_field
-from .common import DEFAULT_TRIGGER, batch_path, idempotent_batch_write, remove_folder, start
+from .common import DEFAULT_TRIGGER, BatchState, idempotent_batch_write, start
 
 WATERMARK = "2 minutes"
 
@@ -55,7 +55,7 @@ def live_average_feed(
     """Tick records to 30-second average point messages on the chart channel.
     Append mode publishes each window once; the file sink and the checkpoint
     make a restart neither lose nor repeat a window."""
-    points = closed_window_points(decode_ticks(records), window)
+    points = closed_window_points(decode_ticks(records, ["topic"]), window)
     writer = points.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
     return start(writer, sink, trigger or DEFAULT_TRIGGER)
 
@@ -75,7 +75,7 @@ def subscribed_ticks_stage(
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         commands = spark.read.schema(WATCH_COMMAND).option("recursiveFileLookup", "true").parquet(commands_path)
-        kept = subscription_filter(decode_ticks(batch), commands)
+        kept = subscription_filter(decode_ticks(batch, ["topic"]), commands)
         idempotent_batch_write(kept, kept_path, batch_id)
 
     writer = records.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint)
@@ -116,17 +116,12 @@ def stream_trailing_points(
     symbol and writes them as a new version, so a replayed batch starts from the
     same version again. Older versions of this run are removed, all but the last
     one, which readers may still be reading."""
-    written: list[int] = []
+    series = BatchState(sink, TRAIL_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         points = point_decode(batch).select("symbol", "seq", "x", "y")
-        if batch_id:
-            points = points.union(spark.read.schema(TRAIL_COLUMNS).parquet(batch_path(sink, batch_id - 1)))
-        idempotent_batch_write(trailing_points(points, n).drop("position"), sink, batch_id)
-        written.append(batch_id)
-        if len(written) > 2:
-            remove_folder(spark, batch_path(sink, written.pop(0)))
+        points = points.union(series.before(batch.sparkSession, batch_id))
+        series.write(trailing_points(points, n).drop("position"), batch_id)
 
     writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return start(writer, None, trigger or DEFAULT_TRIGGER)
