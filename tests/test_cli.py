@@ -60,6 +60,8 @@ JOBS = {
     "market-feed": ("tick_records", ["--topics", "stock-analyzer"]),
     "average-levels": ("tick_records", []),
     "chart-series": ("channel_messages", ["--commands", "{commands}"]),
+    "changed-bar-publish": ("intraday_responses", ["--topic-folder", "{out}/topic", "--work", "{out}/known"]),
+    "price-alerts": ("tick_records", ["--work", "{out}/points", "--channel", "alerts"]),
 }
 
 

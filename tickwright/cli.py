@@ -18,7 +18,7 @@ from .files import make_folder
 from .schemas import CHANNEL_MESSAGE, INTRADAY_RESPONSE, QUOTE_RESPONSE, RECORD, WATCH_COMMAND
 from .session import build_session
 from .sources.landed import topic_scan
-from .streaming import feeds, loads, relays, routes
+from .streaming import feeds, loads, news, relays, routes
 
 SOURCE_SCHEMAS = {
     "live-average-feed": RECORD,
@@ -40,6 +40,8 @@ SOURCE_SCHEMAS = {
     "market-feed": RECORD,
     "average-levels": RECORD,
     "chart-series": CHANNEL_MESSAGE,
+    "changed-bar-publish": INTRADAY_RESPONSE,
+    "price-alerts": RECORD,
 }
 
 
@@ -60,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--topic", help="name of the topic to publish to, if not the usual one")
     p.add_argument("--publish-bootstrap", help="publish to Kafka at these servers instead of a folder")
     p.add_argument("--commands", help="command log folder of watched-average-feed, quote-route and chart-series")
-    p.add_argument("--work", help="folder of the subscribed ticks of watched-average-feed")
+    p.add_argument("--work", help="folder that a job keeps for itself (watched-average-feed, changed-bar-publish, price-alerts)")
     p.add_argument("--log", help="command log folder kept by watchlist-service")
     p.add_argument("--seed", help="existing history rows to start a new history table from")
     p.add_argument("--interval", default="30 seconds", help="micro-batch interval")
@@ -162,6 +164,24 @@ def main(argv: list[str] | None = None) -> None:
         ]
     elif job == "average-levels":
         queries = [routes.average_levels_load(spark, source, args.sink, args.checkpoint, trigger=trigger)]
+    elif job == "changed-bar-publish":
+        queries = [
+            news.changed_bar_publish(
+                spark, source, args.topic_folder, args.work, args.sink, args.checkpoint, trigger
+            )
+        ]
+    elif job == "price-alerts":
+        feed = feeds.live_average_feed(source, args.work, f"{args.checkpoint}/points", trigger=trigger)
+        if args.once:
+            feed.awaitTermination()
+        make_folder(spark, args.work)
+        queries = [
+            feed,
+            news.price_move_alerts(
+                spark, args.work, args.sink, f"{args.checkpoint}/alerts", channel=args.channel,
+                publisher=_publisher(args.publisher), trigger=trigger,
+            ),
+        ]
     elif job == "chart-series":
         commands = spark.readStream.schema(WATCH_COMMAND).parquet(args.commands)
         queries = [routes.chart_series_stream(source, commands, args.sink, args.checkpoint, trigger=trigger)]

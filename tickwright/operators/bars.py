@@ -9,6 +9,8 @@ the offset orders the sends of one symbol.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,8 +74,9 @@ def classify_bars(records: DataFrame) -> DataFrame:
     return records.withColumn("reason", _bar_reason(v, F.col("key"), F.col("value")))
 
 
-def decode_bars(records: DataFrame) -> DataFrame:
-    """Accepted bars of the given records, repeated records not removed.
+def decode_bars(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Accepted bars of the given records, repeated records not removed. ``keep`` names
+    record columns to carry along.
 
     The value is parsed once; validation and extraction share it inside one
     expression whose empty result drops the record, so no row filter is pushed
@@ -84,12 +87,13 @@ def decode_bars(records: DataFrame) -> DataFrame:
 
     one = F.transform(F.array(J.parse(F.col("value"))), decode)
     accepted = F.filter(one, lambda b: b["reason"].isNull())
-    rows = records.select("key", "offset", "partition", F.explode(accepted).alias("b"))
+    rows = records.select("key", "offset", "partition", *keep, F.explode(accepted).alias("b"))
     return rows.select(
         F.col("key").alias("stock_symbol"),
         *[F.col(f"b.{c}").alias(c) for c in ["trade_time", *BAR_VALUE_COLUMNS]],
         F.col("offset").alias("seq"),
         "partition",
+        *keep,
     )
 
 

@@ -69,11 +69,10 @@ def intraday_failed_responses(responses: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def intraday_bar_publish(responses: DataFrame, zone: str = EXCHANGE_ZONE, keep: Sequence[str] = ()) -> DataFrame:
-    """Each vendor bar as a record of the bar topic: key = symbol, value = the
-    bar with dateTime in epoch milliseconds; null fields are left out. ``keep`` names
-    columns of the flattened bars to carry along."""
-    bars = intraday_flatten(responses, zone)
+def bar_records(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Flattened bars as records of the bar topic: key = symbol, value = the bar with
+    dateTime in epoch milliseconds; null fields are left out. ``keep`` names columns of the
+    bars to carry along."""
     value = F.to_json(
         F.struct(
             F.unix_millis("dateTime").alias("dateTime"),
@@ -87,6 +86,11 @@ def intraday_bar_publish(responses: DataFrame, zone: str = EXCHANGE_ZONE, keep:
     return bars.select(F.lit(BAR_TOPIC).alias("topic"), F.col("symbol").alias("key"), value.alias("value"), *keep)
 
 
+def intraday_bar_publish(responses: DataFrame, zone: str = EXCHANGE_ZONE, keep: Sequence[str] = ()) -> DataFrame:
+    """Each vendor bar as a record of the bar topic, as ``bar_records`` writes it."""
+    return bar_records(intraday_flatten(responses, zone), keep)
+
+
 def _quote_elements(responses: DataFrame) -> DataFrame:
     return responses.select(
         "response_id",

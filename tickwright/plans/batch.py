@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analytics, audits, bars, history, models, points, records, ticks, vendor, watchlist
+from ..operators import analytics, audits, bars, history, models, points, records, ticks, vendor, versions, watchlist
 from ..session import materialized, new_work_dir
 from ..sources.landed import read_table
 
@@ -397,3 +397,22 @@ def live_chart_end_to_end(spark: SparkSession, data_dir: str, n: int = 100) -> D
     )
     watched = watchlist.watchlist_state(commands)
     return points.chart_series(avgs, watched, n, order="x")
+
+
+def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each bar with the time it was valid, written as a table from which
+    ``versions.bars_as_of`` reads what was known at a given moment."""
+    sends = bars.decode_bars(read_table(spark, data_dir, "bar_records"), ["topic", "timestamp"]).distinct()
+    return materialized(versions.bar_versions(sends), "bar_version_history")
+
+
+def quote_trade_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how stale polled quotes are against the last trade before them."""
+    quotes = vendor.priced_quotes(vendor.quote_flatten(read_table(spark, data_dir, "quote_responses")))
+    return audits.quote_trade_deviation(quotes, _ticks(spark, data_dir))
+
+
+def symbol_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols that are written in several ways on the topics and the watchlist."""
+    return audits.symbol_spelling_audit(_ticks(spark, data_dir), _bars(spark, data_dir), _commands(spark, data_dir))
+

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analytics, averages, ticks, watchlist
+from ..operators import analytics, averages, ticks, trends, watchlist
 from ..operators.history import read_history
 from ..schemas import BAR_HISTORY_COLUMNS, RECORD, WATCH_COMMAND
 from ..session import materialized, new_work_dir
 from ..sources.landed import read_records, read_table, stream_table, table_path
-from ..streaming import feeds, loads, relays, routes
+from ..streaming import feeds, loads, news, relays, routes
 from ..streaming.common import run_to_completion
 
 POINT_MESSAGE_COLUMNS = ["channel", "symbol", "timestamp", "average", "message"]
@@ -260,3 +260,32 @@ def history_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         seed=read_table(spark, data_dir, "bar_history"),
     )
     return read_history(spark, path).select(*BAR_HISTORY_COLUMNS)
+
+
+def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily close, volume-weighted price and moving averages after the history's load."""
+    return trends.daily_trend(bar_history_load(spark, data_dir))
+
+
+def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each symbol swings and how strongly it follows the market."""
+    return trends.market_beta(materialized(daily_trend(spark, data_dir).select("stock_symbol", "trade_date", "close"), "closes"))
+
+
+def changed_bar_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polled bars that were published because they are new or have changed."""
+    work = new_work_dir(spark, "changed_bar_publish")
+    responses = stream_table(spark, data_dir, "intraday_responses")
+    folders = [f"{work}/{name}" for name in ("trading", "known", "published", "checkpoint")]
+    run_to_completion(news.changed_bar_publish(spark, responses, *folders))
+    return spark.read.parquet(f"{work}/published").select("response_id", "position", *news.BAR, *news.VALUES, "change")
+
+
+def price_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jumps of the live average prices by three percent or more."""
+    work = new_work_dir(spark, "price_move_alerts")
+    ticks_stream = stream_table(spark, data_dir, "tick_records")
+    run_to_completion(feeds.live_average_feed(ticks_stream, f"{work}/points", f"{work}/checkpoint/points"))
+    run_to_completion(news.price_move_alerts(spark, f"{work}/points", f"{work}/alerts", f"{work}/checkpoint/alerts"))
+    return spark.read.parquet(f"{work}/alerts").select(*news.ALERT)
+
