@@ -10,42 +10,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turn numbers that are worked on, and rendered, together.
+#: Turn numbers whose hashes are summed up together.
 PART_TURNS = 1000
+#: A transcript of more characters than this goes on in another row.
+ROW_CHARS = 1 << 24
+#: Characters that a turn has beside its text, about.
+MARK_CHARS = 32
 
 
 def prefix_hashes(turns: DataFrame) -> DataFrame:
-    """``turns`` (conv_id, turn, role, text) with ``part``, ``place`` (from 1), two
-    hashes of all turns up to this one, and ``turns``, the conversation's count.
+    """``turns`` (conv_id, turn, role, text) with ``part``, the row of the
+    transcript that it belongs in, ``place`` (from 1), two hashes of all turns up to
+    this one, and ``turns``, the conversation's count.
 
     A turn's hash holds its place, so their exclusive or depends on the order. A
-    conversation is summed up in parts of PART_TURNS, so a long one isn't sorted in
+    conversation is summed up in sections of PART_TURNS, so a long one isn't sorted in
     one task."""
     turns = turns.select("conv_id", "turn", "role", "text").distinct()
-    part = F.floor(F.coalesce("turn", F.lit(-1)) / PART_TURNS)
-    turns = turns.withColumn("part", part)
-    sizes = turns.groupBy("conv_id", "part").agg(F.count("*").alias("n"))
-    parts = Window.partitionBy("conv_id").orderBy("part")
+    turns = turns.withColumn("section", F.floor(F.coalesce("turn", F.lit(-1)) / PART_TURNS))
+    chars = F.coalesce(F.char_length("text"), F.lit(0)) + MARK_CHARS
+    sizes = turns.groupBy("conv_id", "section").agg(F.count("*").alias("n"), F.sum(chars).alias("chars"))
+    parts = Window.partitionBy("conv_id").orderBy("section")
     earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(
-        "conv_id", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"),
+        "conv_id", "section", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"),
+        F.floor(F.coalesce(F.sum("chars").over(earlier), F.lit(0)) / ROW_CHARS).alias("part"),
         F.sum("n").over(Window.partitionBy("conv_id")).alias("turns"),
     )
-    within = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    within = Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text")
     placed = (
         turns.withColumn("own", F.row_number().over(within))
-        .join(starts, ["conv_id", "part"])
+        .join(starts, ["conv_id", "section"])
         .withColumn("place", F.col("start") + F.col("own"))
     )
     content = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     hashes = {"hash_a": F.xxhash64("place", *content), "hash_b": F.xxhash64(*content, "place")}
-    so_far = Window.partitionBy("conv_id", "part").orderBy("place")
+    so_far = Window.partitionBy("conv_id", "section").orderBy("place")
     placed = placed.select("*", *[F.bit_xor(h).over(so_far).alias(f"in_{n}") for n, h in hashes.items()])
-    ends = placed.groupBy("conv_id", "part").agg(*[F.max_by(f"in_{n}", "place").alias(n) for n in hashes])
+    ends = placed.groupBy("conv_id", "section").agg(*[F.max_by(f"in_{n}", "place").alias(n) for n in hashes])
     carried = ends.select(
-        "conv_id", "part", *[F.coalesce(F.bit_xor(n).over(earlier), F.lit(0)).alias(f"to_{n}") for n in hashes]
+        "conv_id", "section", *[F.coalesce(F.bit_xor(n).over(earlier), F.lit(0)).alias(f"to_{n}") for n in hashes]
     )
-    return placed.join(carried, ["conv_id", "part"]).select(
+    return placed.join(carried, ["conv_id", "section"]).select(
         "conv_id", "turn", "role", "text", "part", "place", "turns",
         *[F.col(f"in_{n}").bitwiseXOR(F.col(f"to_{n}")).alias(n) for n in hashes],
     )
@@ -64,9 +70,10 @@ def maximal_transcripts(turns: DataFrame) -> DataFrame:
 
     Of equal conversations, the smallest conv_id stays. Turns follow their number,
     then role and text; exact repeats count once and a null number comes first. A
-    null role is a user, a null text is empty. A conversation comes in one row for
-    each PART_TURNS turn numbers it has, ``part`` being in their order. Turns without
-    conv_id belong to no known conversation and are left out.
+    null role is a user, a null text is empty. A conversation is one row with
+    ``part`` 0. Only one of over ROW_CHARS characters, too long for a single value, goes on
+    in rows of higher ``part``. Turns without conv_id belong to no known conversation
+    and are left out.
     """
     known = prefix_hashes(turns)
     name = ["place", "hash_a", "hash_b"]
