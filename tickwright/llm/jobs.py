@@ -109,7 +109,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def maximal_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Logged conversations rendered for training, without those that a longer one
-    starts with: conv_id, part, n_turns, text."""
+    starts with: conv_id, part (0, more only for very long ones), n_turns, text."""
     return chat.maximal_transcripts(_table(spark, folder, "conversations"))
 
 
