@@ -316,3 +316,33 @@ def test_word_filter_keeps_every_similar_line():
             apart = edits.distance(a.split(), b.split())
             assert lines.may_be_similar(own[i], own[j], apart)
     assert not lines.may_be_similar(*lines.numbered_words(*lines._word_hashes(["a a a b", "a b c d"])), 1)
+
+
+def test_similar_lines_have_a_rare_pair_in_common():
+    random = np.random.default_rng(8)
+    levels = lines.rarity(random.integers(0, 1000, 1 << lines.COUNT_BITS))
+    met = 0
+    for size in [*range(5, 60), 150, 400] * 4:
+        a = [f"w{i}" for i in random.integers(0, 60, size)]
+        b = list(a)
+        for at in random.integers(0, size, int(random.integers(1, size // 4 + 2))):
+            b[at : at + int(random.integers(0, 2))] = [f"w{i}" for i in random.integers(0, 60, random.integers(0, 2))]
+        both = [" ".join(a), " ".join(b)]
+        if len(b) >= lines.MIN_WORDS and lines.similar(*both):
+            line, pair, hashes, sizes = lines.rare_pairs(both, levels)
+            assert set(pair[line == 0]) & set(pair[line == 1])
+            sketches = lines._sketch_levels(*lines._sketched(hashes, sizes))
+            found = next(lines._near_pairs(np.array([0, 1]), np.array([5, 5]), sizes, sketches, lambda: None))
+            assert len(found[0]) == 1
+            met += 1
+    assert met > 100
+
+
+def test_long_lines_that_share_a_few_words_are_no_candidates(spark):
+    """Such lines used to meet on one rare word, so that candidates grew with the square
+    of the corpus."""
+    random = np.random.default_rng(9)
+    rows = [(i, " ".join(f"w{j}" for j in random.integers(0, 3000, 300))) for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    levels = lines.rarity(lines.word_counts(documents))
+    assert lines._candidate_links(documents, levels).count() == 0
