@@ -346,3 +346,8 @@ def test_long_lines_that_share_a_few_words_are_no_candidates(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     levels = lines.rarity(lines.word_counts(documents))
     assert lines._candidate_links(documents, levels).count() == 0
+
+
+def test_words_of_all_documents_are_counted(spark):
+    documents = spark.range(25_000).selectExpr("id doc_id", "'one two three four five' text")
+    assert lines.word_counts(documents).sum() == 125_000
