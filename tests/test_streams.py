@@ -376,3 +376,19 @@ def test_bar_correction_stream_survives_a_bar_days_late(spark, tmp_path):
     run_to_completion(feeds.bar_correction_stream(stream, out, str(tmp_path / "ckpt")))
     got = {r["last_close"] for r in spark.read.schema(feeds.CORRECTION_OUTPUT).parquet(out).collect()}
     assert 2.0 in got
+
+
+def test_bar_corrections_run_without_python_per_bar_and_once_over_batches(spark, tmp_path):
+    """The bars are made up. A correction counts all values sent before it."""
+
+    def record(offset, close):
+        value = {"dateTime": 1_772_461_800_000, "open": 1.0, "high": 2.0, "low": 1.0, "close": close, "volume": 5.0}
+        return ("AAAA", json.dumps(value), "trading", 0, offset, None)
+
+    batches = [[record(0, 1.0)], [record(1, 1.0)], [record(2, 1.5), record(3, 1.7)], [record(4, 1.9)]]
+    stream = _one_file_a_batch(spark, RECORD, batches, str(tmp_path / "src"))
+    query = feeds.bar_correction_stream(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    run_to_completion(query)
+    (row,) = spark.read.schema(feeds.CORRECTION_OUTPUT).parquet(str(tmp_path / "out")).collect()
+    assert (row["versions"], row["first_close"], row["last_close"]) == (3, 1.0, 1.7)
+    assert not query.lastProgress["stateOperators"]

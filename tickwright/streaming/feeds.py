@@ -8,15 +8,10 @@ by the tick identity and its event time, so the watermark evicts that state too.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.bars import decode_bars
 from ..operators.points import CHART_CHANNEL, point_decode, trailing_points
@@ -141,46 +136,33 @@ def read_trailing_series(spark: SparkSession, sink: str) -> DataFrame:
 CORRECTION_OUTPUT = (
     "stock_symbol string, trade_time timestamp, versions long, first_close double, last_close double"
 )
-CORRECTION_STATE = "versions string, reported boolean"
-
-
-def _corrections():
-    """The state function, self-contained so executors need only pandas."""
-    value_columns = ["open_price", "high_price", "low_price", "close_price", "volume"]
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        held, reported = state.get if state.exists else ("[]", False)
-        # One entry per distinct value tuple: the tuple, its earliest and latest
-        # (seq, partition) and the close at each.
-        versions = {tuple(v[0]): v[1:] for v in json.loads(held)}
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                values = tuple(float(getattr(row, c)) for c in value_columns)
-                order = [int(row.seq), int(row.partition)]
-                first, last = versions.get(values, (order, order))
-                versions[values] = (min(first, order), max(last, order))
-        if not reported and len(versions) >= 2:
-            firsts = min(versions.items(), key=lambda kv: kv[1][0])
-            lasts = max(versions.items(), key=lambda kv: kv[1][1])
-            reported = True
-            yield pd.DataFrame(
-                {
-                    "stock_symbol": [key[0]],
-                    "trade_time": [key[1]],
-                    "versions": [len(versions)],
-                    "first_close": [firsts[0][3]],
-                    "last_close": [lasts[0][3]],
-                }
-            )
-        state.update((json.dumps([[list(k), *v] for k, v in versions.items()]), reported))
-        # Forget the bar once the watermark passes its minute; for a late bar that is now.
-        minute_end = int(pd.Timestamp(key[1]).timestamp() * 1000) + 60_000
-        state.setTimeoutTimestamp(max(minute_end, state.getCurrentWatermarkMs() + 1))
-
-    return update
+_VALUES = ["open_price", "high_price", "low_price", "close_price", "volume"]
+_ORDER = "struct<seq: long, partition: int>"
+CORRECTION_STATE = (
+    "stock_symbol string, trade_time timestamp, reported long, versions array<struct<"
+    + ", ".join(f"{c}: double" for c in _VALUES)
+    + f", first: {_ORDER}, last: {_ORDER}>>"
+)
+
+
+def _bar_versions(known: DataFrame, sends: DataFrame, batch_id: int) -> DataFrame:
+    """The distinct values of each bar with their earliest and latest send, and the batch
+    in which the bar first had two of them."""
+    bar = ["stock_symbol", "trade_time"]
+    order = F.struct(F.col("seq").cast("long").alias("seq"), F.col("partition").cast("int").alias("partition"))
+    values = [F.col(c).cast("double").alias(c) for c in _VALUES]
+    new = sends.select(*bar, F.lit(None).cast("long").alias("reported"), *values, order.alias("first"), order.alias("last"))
+    versions = (
+        known.select(*bar, "reported", F.inline("versions"))
+        .unionByName(new)
+        .groupBy(*bar, *_VALUES)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("reported").alias("reported"))
+    )
+    found = versions.groupBy(*bar).agg(
+        F.min("reported").alias("reported"), F.collect_list(F.struct(*_VALUES, "first", "last")).alias("versions")
+    )
+    now = F.when(F.size("versions") >= 2, F.lit(batch_id).cast("long"))
+    return found.select(*bar, F.coalesce("reported", now).alias("reported"), "versions")
 
 
 def bar_correction_stream(
@@ -193,12 +175,28 @@ def bar_correction_stream(
     """Report each bar once, when its first correction arrives: the first send
     whose values differ from an earlier send of the same symbol and minute.
 
-    State per bar is the set of distinct value tuples seen, small and dropped
-    once the watermark (``watermark`` behind the newest bar) passes the bar's
-    minute; sends arriving later than that are not considered."""
-    bars_ = decode_bars(bar_records).withWatermark("trade_time", watermark)
-    reported = bars_.groupBy("stock_symbol", "trade_time").applyInPandasWithState(
-        _corrections(), CORRECTION_OUTPUT, CORRECTION_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    writer = reported.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    return start(writer, sink, trigger or DEFAULT_TRIGGER)
+    Between micro-batches, the distinct values of each bar are kept until it is
+    ``watermark`` behind the newest bar of the batches before; sends arriving later
+    than that are not considered."""
+    state = BatchState(f"{checkpoint.rstrip('/')}/versions", CORRECTION_STATE)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        known, sends = state.before(batch.sparkSession, batch_id), decode_bars(batch)
+        newest = known.agg(F.unix_micros(F.max("trade_time"))).first()[0]
+        if newest is not None:
+            recent = F.col("trade_time") > F.timestamp_micros(F.lit(newest)) - F.expr(f"interval {watermark}")
+            known, sends = known.where(recent), sends.where(recent)
+        bars_ = state.write(_bar_versions(known, sends, batch_id), batch_id)
+        first = F.array_min(F.transform("versions", lambda v: F.struct(v["first"], v["close_price"].alias("close"))))
+        last = F.array_max(F.transform("versions", lambda v: F.struct(v["last"], v["close_price"].alias("close"))))
+        reports = bars_.where(F.col("reported") == batch_id).select(
+            "stock_symbol",
+            "trade_time",
+            F.size("versions").cast("long").alias("versions"),
+            first["close"].alias("first_close"),
+            last["close"].alias("last_close"),
+        )
+        idempotent_batch_write(reports, sink, batch_id)
+
+    writer = bar_records.writeStream.foreachBatch(report).option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")
+    return start(writer, None, trigger or DEFAULT_TRIGGER)
