@@ -129,6 +129,23 @@ def test_packing_keeps_every_token_once(documents, nothing):
     assert packing.assign_sequences(packing.token_pieces(nothing, path).drop("ids")).count() == 0
 
 
+def test_common_words_stay_known_when_rare_ones_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 4)
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain, asked = words.tokenizer, []
+
+    class Counting:
+        def encode(self, word, **options):
+            asked.append(word)
+            return plain.encode(word, **options)
+
+    words.tokenizer = Counting()
+    for number in range(20):
+        text = f"the rare{number}"
+        assert words.of_text(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert asked.count("the") == 1 and len(asked) == 21
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_respects_every_capacity(rule):
     lengths = np.random.default_rng(1).integers(1, 100, 400)
