@@ -297,6 +297,16 @@ def test_article_text_is_taken_out_of_a_page(spark):
     assert found == {**{i: f"Text {i}" for i in range(4)}, 8: "", 9: "Big & small\n\nOne two three four\n\nLast"}
 
 
+def test_a_template_is_what_different_pages_share_in_one_place(spark):
+    """The pages are made up: a host without article elements, with copies of one article,
+    and an answer that stands in two places of the template."""
+    page = "<body><div>Our shop</div><p>{}</p><div>Is it new?</div><p>Yes</p><div>Is it good?</div><p>Yes</p><div>(c) us</div></body>"
+    texts = ["Copied text"] * 4 + ["One", "Two", "Three"]
+    rows = [(i, f"http://a.org/{i}", page.format(text)) for i, text in enumerate(texts)]
+    found = pages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"{text}\n\nYes\n\nYes" for i, text in enumerate(texts)}
+
+
 @pytest.mark.parametrize("page", [
     "<body class='has-sidebar'>{}</body>",
     "<body class='social'>{}</body>",
