@@ -75,3 +75,14 @@ def test_no_rows_give_no_rows(spark, paths):
     assert alignment.token_links(spark.createDataFrame([], COLUMNS), *paths).count() == 0
     nothing = alignment.token_links(spark.createDataFrame([(1, None, None, None, None)], COLUMNS), *paths).first()
     assert tuple(nothing) == (1, 0, 0, 0, 0, 0, 0, "")
+
+
+def test_common_stretches_stay_known_when_rare_ones_are_forgotten(paths, monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 80)
+    aligner = alignment.Aligner(*paths)
+    align, asked = aligner.aligned, []
+    monkeypatch.setattr(aligner, "aligned", lambda text, *ids: asked.append(text) or align(text, *ids))
+    for number in range(20):
+        aligner.learn([" the", f" rare{number}"])
+        assert aligner[" the"] == align(b" the", aligner.first.encode(" the").ids, aligner.second.encode("\n the")[2:])
+    assert asked.count(b" the") == 1 and len(asked) == 21
