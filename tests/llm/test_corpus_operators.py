@@ -375,6 +375,39 @@ def test_long_lines_that_share_a_few_words_are_no_candidates(spark):
     assert lines._candidate_links(documents, levels).count() == 0
 
 
+def test_a_large_group_of_near_copies_is_read_once(spark):
+    """Each text used to be sent with every rare word pair of its line. The lines are made up."""
+    base = sentence(77, 60).split()
+    rows = [(i, " ".join(f"new{i}" if at == i % 60 else w for at, w in enumerate(base))) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    heads = lines.line_table(documents)
+    near = heads.selectExpr("key", "7L component")
+    levels = lines.rarity(lines.word_counts(documents))
+    assert lines._texts_to_compare(documents, heads, near, levels).count() == 400
+    assert lines.repeated_lines(documents).count() == 399
+
+
+def test_lines_of_all_sizes_that_share_a_word_are_compared():
+    """Against comparing every two lines."""
+    random = np.random.default_rng(12)
+    texts = []
+    for _ in range(25):
+        line = [f"w{i}" for i in random.integers(0, 300, random.integers(5, 60))]
+        for _ in range(6):
+            texts.append(" ".join(line))
+            at = int(random.integers(0, len(line)))
+            line = line[:at] + [f"w{i}" for i in random.integers(0, 300, random.integers(0, 6))] + line[at + 1 :]
+    texts = [texts[i] for i in random.permutation(len(texts)) if texts[i].count(" ") >= 4]
+    expected = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            if lines.similar(a, b):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if x == high else x for x in expected]
+    found = lines.similar_groups(texts, np.arange(len(texts)), np.zeros(len(texts), np.int64))
+    assert found.tolist() == expected
+
+
 def test_words_of_all_documents_are_counted(spark):
     documents = spark.range(25_000).selectExpr("id doc_id", "'one two three four five' text")
     assert lines.word_counts(documents).sum() == 125_000
